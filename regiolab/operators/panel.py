@@ -69,7 +69,7 @@ def replace_outliers(df: DataFrame, value: str = "sworkers", keys: list[str] | N
     return df.withColumn(value, F.when(sd.isNotNull() & outside, mean).otherwise(x))
 
 
-def positive_measure(lending: DataFrame, bounds) -> DataFrame:
+def positive_measure(lending: DataFrame, bounds=None) -> DataFrame:
     """Per lending row and type: ``(topic, date_rep, okato, typeface, value)``.
 
     The value is the type's measure, kept when above 0 (``NULL`` and NaN are
@@ -87,8 +87,10 @@ def positive_measure(lending: DataFrame, bounds) -> DataFrame:
     kept = per_type.filter(
         F.col("value").isNotNull() & ~F.isnan("value") & (F.col("value") > 0)
     )
-    lo, hi = bounds
-    in_range = kept.filter((F.col("date_rep") >= lo) & (F.col("date_rep") <= hi))
+    in_range = kept
+    if bounds is not None:
+        lo, hi = bounds
+        in_range = kept.filter((F.col("date_rep") >= lo) & (F.col("date_rep") <= hi))
     return in_range.groupBy("topic", "date_rep", "okato", "typeface").agg(
         F.max_by("value", F.struct(F.col("is_archive").cast("int"), F.col("value"))).alias("value")
     )

@@ -8,9 +8,13 @@ from pyspark.sql import functions as F
 
 from regiolab.operators.panel import inner_limits as inner_limits_op
 from regiolab.operators.panel import monthly_headcount as monthly_headcount_op
+from regiolab.operators.panel import positive_measure
 from regiolab.operators.resolve import unresolved_report
 from regiolab.plans import inputs
 from regiolab.sources import register as register_src
+from regiolab.sources.key_rate import daily_rates
+from regiolab.sources.links import download_links as download_links_op
+from regiolab.sources.links import newest_release_link
 from regiolab.sources.store import TableStore
 
 
@@ -99,3 +103,72 @@ def distinct_lending_regions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Resolved lending region codes with their number of report months."""
     sors = inputs.lending_rows(spark, data_dir).filter(F.col("topic") == "sors")
     return sors.groupBy("okato").agg(F.count_distinct("date_rep").alias("n_months"))
+
+
+def key_rate_load(spark: SparkSession, data_dir: str, mindate: str = "2010-01-01", maxdate: str | None = None) -> DataFrame:
+    """Daily key rates from saved service replies; reloads ``app_cbr``."""
+    rates = daily_rates(inputs.read_input(spark, data_dir, "rate_replies"), mindate, maxdate)
+    return TableStore(spark).write(rates, "app_cbr")
+
+
+def release_link_pick(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Newest release archive link in the first table of each stored page."""
+    return newest_release_link(inputs.read_input(spark, data_dir, "site_pages"))
+
+
+LENDER_HOST = "https://lender.example.test"
+
+
+def download_links(spark: SparkSession, data_dir: str, host: str = LENDER_HOST) -> DataFrame:
+    """Classifier, lending and debt workbook links of the stored pages."""
+    return download_links_op(inputs.read_input(spark, data_dir, "site_pages"), host)
+
+
+def _release_rows(spark: SparkSession, data_dir: str, which: str) -> DataFrame:
+    docs = register_src.with_release_date(inputs.read_input(spark, data_dir, "register_docs"))
+    releases = sorted(
+        {r.release_date for r in docs.select("release_date").distinct().collect() if r.release_date is not None}
+    )
+    if which == "newest":
+        wanted = releases[-1:]
+    else:
+        wanted = releases[-2:-1]
+    chosen = docs.filter(F.col("release_date").isin(wanted))
+    parsed = register_src.parse_records(chosen.select("release_date", "doc_id", "member_name", "rec_no", "xml"))
+    return parsed.filter(F.col("reason").isNull()).dropDuplicates(["doc_id"]).select(
+        "release_date", *register_src.PARSED_COLUMNS
+    )
+
+
+def register_type_replace(spark: SparkSession, data_dir: str, typeface: int = 1) -> DataFrame:
+    """Replace one entity type's register rows with the previous release's rows.
+
+    The current table is the newest release; the replacement is the
+    release before it, restricted to ``typeface``.  An empty replacement
+    deletes nothing.  The result is written as a new ``app_row`` snapshot.
+    """
+    current = _release_rows(spark, data_dir, "newest")
+    replacement = _release_rows(spark, data_dir, "previous").filter(F.col("typeface") == typeface)
+    if replacement.isEmpty():
+        result = current
+    else:
+        result = current.filter(F.col("typeface") != typeface).unionByName(replacement)
+    return TableStore(spark).write(result, "app_row_typed")
+
+
+def register_credit_update(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Set register ``credits_mass`` from matching lending values; new snapshot.
+
+    Updates are the positive lending measure per (month, region, type),
+    archive rows over monthly rows, then the largest value; rows without a
+    matching key keep 0.0.
+    """
+    register = inputs.register_rows(spark, data_dir)
+    sors = inputs.lending_rows(spark, data_dir).filter(F.col("topic") == "sors")
+    updates = positive_measure(sors).select(
+        F.col("date_rep").alias("date_reg"), F.col("okato").alias("region"), "typeface", F.col("value").alias("_new")
+    )
+    updated = register.join(updates, ["date_reg", "region", "typeface"], "left").withColumn(
+        "credits_mass", F.coalesce(F.col("_new"), F.col("credits_mass"))
+    ).select(*register_src.PARSED_COLUMNS)
+    return TableStore(spark).write(updated, "app_row")

@@ -9,7 +9,9 @@ from regiolab.operators.labels import Binning, quantile_label
 from regiolab.operators.panel import direction_label
 from regiolab.operators.splits import stratified_split as stratified_split_op
 from regiolab.operators.splits import train_val_test_split as train_val_test_split_op
+from regiolab.config import run_id, store_dir
 from regiolab.plans import inputs
+from regiolab.sources.export import read_csv, write_csv
 
 DATASET_COLUMNS = ["date_reg", "region", "typeface", "credits_mass", "debt_mass", "estimated"]
 FEATURES = ["region", "credits_mass", "debt_mass", "typeface"]
@@ -66,3 +68,13 @@ def train_val_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seeded 65/20/15 shuffle-and-cut split of the debt-ratio set."""
     ds = debt_ratio_dataset(spark, data_dir)
     return train_val_test_split_op(ds).select("date_reg", "region", "typeface", "estimated", "part")
+
+
+PANEL_SCHEMA = "date_reg DATE, region INT, typeface INT, sworkers DOUBLE, credits_mass DOUBLE, debt_mass DOUBLE"
+
+
+def panel_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the panel as CSV with a header to a fresh export folder; read it back."""
+    path = f"{store_dir(spark)}/exports/region_panel/{run_id()}"
+    write_csv(inputs.panel(spark, data_dir), path)
+    return read_csv(spark, path, PANEL_SCHEMA)
