@@ -51,7 +51,8 @@ def approx_edges(df: DataFrame, column: str, classes: int, accuracy: int = 10_00
     return [float(v) for v in (row.e or [])]
 
 
-def fit_binning(df: DataFrame, column: str = "sworkers", classes: int = 8, exact: bool = True) -> Binning:
+def fit_binning(df: DataFrame, column: str = "sworkers", classes: int = 8, exact: bool = True,
+                merge_duplicates: bool = False) -> Binning:
     """Fit ``classes`` equal-frequency classes of ``column``.
 
     Exact edges that repeat raise ``DuplicateEdgeError`` naming the edge;
@@ -60,7 +61,7 @@ def fit_binning(df: DataFrame, column: str = "sworkers", classes: int = 8, exact
     edges = exact_edges(df, column, classes) if exact else approx_edges(df, column, classes)
     if not edges:
         return Binning(edges=[], labels=[])
-    if exact:
+    if exact and not merge_duplicates:
         for a, b in zip(edges, edges[1:]):
             if a == b:
                 raise DuplicateEdgeError(f"quantile edge {a!r} repeats; classes would be empty")
@@ -73,7 +74,8 @@ def fit_binning(df: DataFrame, column: str = "sworkers", classes: int = 8, exact
     return Binning(edges=edges, labels=list(range(len(edges) - 1)))
 
 
-def quantile_label(df: DataFrame, column: str = "sworkers", classes: int = 8, label: str = "estimated", exact: bool = True) -> tuple[DataFrame, Binning]:
+def quantile_label(df: DataFrame, column: str = "sworkers", classes: int = 8, label: str = "estimated",
+                   exact: bool = True, merge_duplicates: bool = False) -> tuple[DataFrame, Binning]:
     """Add ``label`` with the class of ``column``; return the data and binning."""
-    binning = fit_binning(df, column, classes, exact)
+    binning = fit_binning(df, column, classes, exact, merge_duplicates)
     return df.withColumn(label, binning.classify(F.col(column))), binning

@@ -32,10 +32,15 @@ def binary_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     return headcount_fall_panel(spark, data_dir).select(*DATASET_COLUMNS).na.drop()
 
 
-def multiclass_with_binning(spark: SparkSession, data_dir: str, classes: int = 8, exact: bool = True) -> tuple[DataFrame, Binning]:
-    """The 8-class training set and its fitted edges and labels."""
+def multiclass_with_binning(spark: SparkSession, data_dir: str, classes: int = 8, exact: bool = True,
+                            merge_duplicates: bool = False) -> tuple[DataFrame, Binning]:
+    """The 8-class training set and its fitted edges and labels.
+
+    With exact edges a repeated edge raises, unless ``merge_duplicates``
+    merges it (fewer, still right-closed classes).
+    """
     panel = inputs.panel(spark, data_dir).cache()
-    labelled, binning = quantile_label(panel, "sworkers", classes, exact=exact)
+    labelled, binning = quantile_label(panel, "sworkers", classes, exact=exact, merge_duplicates=merge_duplicates)
     return labelled.select(*DATASET_COLUMNS), binning
 
 
@@ -44,6 +49,16 @@ def multiclass_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     return multiclass_with_binning(spark, data_dir)[0]
 
 
+def training_multiclass(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Binning]:
+    """The 8-class set used for training: exact edges, repeated edges merged.
+
+    Heavily tied headcounts (many months with one or two entries) repeat
+    quantile edges; training then uses the merged classes instead of
+    stopping.
+    """
+    return multiclass_with_binning(spark, data_dir, merge_duplicates=True)
+
+
 def quantile_label_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """As ``multiclass_dataset`` with approximate, merged edges."""
     return multiclass_with_binning(spark, data_dir, exact=False)[0]
@@ -60,7 +75,7 @@ def debt_ratio_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seeded 70/30 split of the 8-class set, stratified by label."""
-    ds = multiclass_dataset(spark, data_dir)
+    ds, _ = training_multiclass(spark, data_dir)
     return stratified_split_op(ds).select("date_reg", "region", "typeface", "estimated", "part")
 
 
@@ -78,3 +93,14 @@ def panel_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     path = f"{store_dir(spark)}/exports/region_panel/{run_id()}"
     write_csv(inputs.panel(spark, data_dir), path)
     return read_csv(spark, path, PANEL_SCHEMA)
+
+
+def split_multiclass(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Binning]:
+    """The training 8-class set with its stratified ``part``, and its binning."""
+    ds, binning = training_multiclass(spark, data_dir)
+    return stratified_split_op(ds), binning
+
+
+def split_binary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The binary set with its stratified ``part``."""
+    return stratified_split_op(binary_dataset(spark, data_dir))
