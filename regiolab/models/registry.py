@@ -9,6 +9,7 @@ deviation ``sigma`` where MLlib standardises the label).
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass
 from typing import Callable
 
@@ -20,9 +21,12 @@ from pyspark.ml.regression import (
     DecisionTreeRegressor, GBTRegressor, GeneralizedLinearRegression, LinearRegression,
     RandomForestRegressor,
 )
+from pyspark.ml import Pipeline
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
+from pyspark.ml.feature import PolynomialExpansion
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 
+from regiolab.models.custom import AdaBoost, ClosedFormNaiveBayes, MixedOnlineLinear, RandomFourierFeatures, Ransac
 from regiolab.models.linear import GramLinearRegression
 
 CLASSIFICATION = "classification"
@@ -238,3 +242,103 @@ def builder(name: str, ctx: Context):
     """``params -> Estimator`` for model ``name`` with the given context."""
     spec = SPECS[name]
     return lambda params: spec.make(params, ctx)
+
+
+# --- models built from custom estimators ---------------------------------
+
+def _cfg(**kw) -> str:
+    return json.dumps(kw, sort_keys=True)
+
+
+def _kernel_map(p: dict):
+    kernel = p.get("kernel", "rbf")
+    if kernel == "rbf":
+        return RandomFourierFeatures(featuresCol="features", outputCol="kernel_features",
+                                     gamma=float(p.get("gamma", 0.5)), nComponents=int(p.get("components", 64)), seed=SEED)
+    if kernel == "poly":
+        return PolynomialExpansion(inputCol="features", outputCol="kernel_features", degree=int(p.get("degree", 3)))
+    return None
+
+
+def _kernel_svc(p: dict, ctx: Context):
+    mapper = _kernel_map(p)
+    svc = LinearSVC(regParam=1.0 / (float(p.get("C", 1.0)) * max(ctx.n, 1)), maxIter=200, standardization=False)
+    if mapper is None:
+        return svc
+    return Pipeline(stages=[mapper, svc.setFeaturesCol("kernel_features")])
+
+
+def _svr(p: dict, ctx: Context):
+    mapper = _kernel_map(p)
+    learner = MixedOnlineLinear(config=_cfg(
+        kind="sgd", loss="epsilon_insensitive", epsilon=float(p.get("epsilon", 0.1)), penalty="l2",
+        alpha=1.0 / (float(p.get("C", 1.0)) * max(ctx.n, 1)), learning_rate="invscaling", eta0=0.05, epochs=8, seed=SEED))
+    if mapper is None:
+        return learner
+    return Pipeline(stages=[mapper, learner.setFeaturesCol("kernel_features")])
+
+
+def _online(kind: str):
+    def make(p: dict, ctx: Context):
+        return MixedOnlineLinear(config=_cfg(kind=kind, seed=SEED, **{k: v for k, v in p.items() if k != "kind"}))
+    return make
+
+
+def _perceptron_pa(p: dict, ctx: Context):
+    return MixedOnlineLinear(config=_cfg(seed=SEED, epochs=8, **p))
+
+
+for _spec in [
+    ModelSpec("gaussian_nb", CLASSIFICATION, [{"var_smoothing": v} for v in (1e-9, 1e-6, 1e-3, 1e-1)],
+              lambda p, ctx: ClosedFormNaiveBayes(config=_cfg(kind="gaussian", **p))),
+    ModelSpec("discrete_nb", CLASSIFICATION, [
+        {"alpha": 1.0, "fit_prior": True}, {"alpha": 0.1, "fit_prior": True},
+        {"alpha": 1.0, "fit_prior": False}, {"alpha": 10.0, "fit_prior": False},
+    ], lambda p, ctx: ClosedFormNaiveBayes(config=_cfg(kind="bernoulli", **p))),
+    ModelSpec("perceptron_pa", CLASSIFICATION, [
+        {"kind": "perceptron", "penalty": None, "alpha": 1e-4, "fit_intercept": True},
+        {"kind": "perceptron", "penalty": "l2", "alpha": 1e-3, "class_weight": "balanced", "fit_intercept": True},
+        {"kind": "pa", "C": 1.0, "fit_intercept": True},
+        {"kind": "pa", "C": 0.1, "class_weight": "balanced", "fit_intercept": False},
+    ], _perceptron_pa),
+    ModelSpec("perceptron", CLASSIFICATION, [
+        {"kind": "perceptron", "penalty": None, "alpha": 1e-4, "fit_intercept": True},
+        {"kind": "perceptron", "penalty": "elasticnet", "alpha": 1e-4, "class_weight": "balanced", "fit_intercept": True},
+    ], _perceptron_pa),
+    ModelSpec("passive_aggressive", CLASSIFICATION, [
+        {"kind": "pa", "C": 1.0, "fit_intercept": True}, {"kind": "pa", "C": 0.1, "fit_intercept": True},
+    ], _perceptron_pa),
+    ModelSpec("kernel_svc", CLASSIFICATION, [
+        {"kernel": "rbf", "C": 1.0, "gamma": 0.5}, {"kernel": "rbf", "C": 10.0, "gamma": 0.5},
+        {"kernel": "poly", "C": 1.0, "degree": 3}, {"kernel": "linear", "C": 100.0},
+    ], _kernel_svc),
+    ModelSpec("adaboost_classifier", CLASSIFICATION, [
+        {"rounds": 5, "algorithm": "SAMME"}, {"rounds": 15, "algorithm": "SAMME"},
+    ], lambda p, ctx: AdaBoost(config=_cfg(task="classification", max_depth=1, **p))),
+    ModelSpec("sgd_regressor", REGRESSION, [
+        {"loss": "squared_error", "penalty": "l2", "alpha": 1e-4, "learning_rate": "invscaling", "eta0": 0.01},
+        {"loss": "huber", "penalty": "l1", "alpha": 1e-3, "learning_rate": "invscaling", "eta0": 0.01},
+        {"loss": "epsilon_insensitive", "penalty": "elasticnet", "alpha": 1e-4, "learning_rate": "constant", "eta0": 0.001},
+        {"loss": "squared_epsilon_insensitive", "penalty": "l2", "alpha": 1e-3, "learning_rate": "constant", "eta0": 0.001},
+    ], lambda p, ctx: MixedOnlineLinear(config=_cfg(kind="sgd", seed=SEED, epochs=8, **p))),
+    ModelSpec("svr", REGRESSION, [
+        {"kernel": "rbf", "C": 1.0, "gamma": 0.5, "epsilon": 0.1},
+        {"kernel": "rbf", "C": 10.0, "gamma": 0.1, "epsilon": 0.2},
+        {"kernel": "poly", "C": 1.0, "degree": 2, "epsilon": 0.1},
+        {"kernel": "linear", "C": 1.0, "epsilon": 0.1},
+    ], _svr),
+    ModelSpec("adaboost_regressor", REGRESSION, [
+        {"rounds": 5, "loss": "linear"}, {"rounds": 10, "loss": "square"},
+        {"rounds": 5, "loss": "exponential"}, {"rounds": 15, "loss": "linear"},
+    ], lambda p, ctx: AdaBoost(config=_cfg(task="regression", max_depth=3, **p))),
+    ModelSpec("ransac_regressor", REGRESSION, [
+        {"min_samples": 10, "trials": 30, "loss": "absolute_error"},
+        {"min_samples": 50, "trials": 20, "loss": "squared_error"},
+    ], lambda p, ctx: Ransac(config=_cfg(seed=SEED, **p))),
+]:
+    register(_spec)
+
+ISOLATION_GRID = [
+    {"n_estimators": 10, "bootstrap": False}, {"n_estimators": 50, "bootstrap": True},
+    {"n_estimators": 95, "bootstrap": False},
+]

@@ -78,3 +78,12 @@ extra_trees = _job("extra_trees")
 gbt_regressor = _job("gbt_regressor")
 glm_poisson_tweedie = _job("glm_poisson_tweedie")
 bagging_regressor = _job("bagging_regressor")
+gaussian_nb = _job("gaussian_nb")
+discrete_nb = _job("discrete_nb")
+perceptron_pa = _job("perceptron_pa")
+kernel_svc = _job("kernel_svc")
+adaboost_classifier = _job("adaboost_classifier")
+sgd_regressor = _job("sgd_regressor")
+svr = _job("svr")
+adaboost_regressor = _job("adaboost_regressor")
+ransac_regressor = _job("ransac_regressor")
