@@ -79,10 +79,14 @@ def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return stratified_split_op(ds).select("date_reg", "region", "typeface", "estimated", "part")
 
 
+def train_val_test_split_frame(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The debt-ratio set with its seeded 65/20/15 ``part``."""
+    return train_val_test_split_op(debt_ratio_dataset(spark, data_dir))
+
+
 def train_val_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seeded 65/20/15 shuffle-and-cut split of the debt-ratio set."""
-    ds = debt_ratio_dataset(spark, data_dir)
-    return train_val_test_split_op(ds).select("date_reg", "region", "typeface", "estimated", "part")
+    return train_val_test_split_frame(spark, data_dir).select("date_reg", "region", "typeface", "estimated", "part")
 
 
 PANEL_SCHEMA = "date_reg DATE, region INT, typeface INT, sworkers DOUBLE, credits_mass DOUBLE, debt_mass DOUBLE"
