@@ -49,6 +49,11 @@ def distinct_month_types(spark: SparkSession, data_dir: str) -> DataFrame:
     return inputs.register_rows(spark, data_dir).select("date_reg", "typeface").distinct()
 
 
+def register_regions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct region codes of the accepted register rows, with their row counts."""
+    return inputs.register_rows(spark, data_dir).groupBy("region").agg(F.count(F.lit(1)).alias("n_rows"))
+
+
 def inner_limits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Inner headcount limits per entity type (fixed 0 and 1 for type 0)."""
     return inner_limits_op(monthly_headcount(spark, data_dir))
