@@ -5,9 +5,10 @@ rows; each round keeps the better half and doubles the sample, until one
 candidate is left, the rounds run out or the sample is the whole training
 set.  The winner is refitted on all training rows.
 
-Fits within a round are independent Spark jobs over the cached training
-frame and are submitted concurrently from a thread pool, so small fits
-share the cluster instead of running one after another.
+Every (candidate, fold) fit of a round is an independent Spark job over
+the checkpointed training frame; all of them are submitted concurrently
+from a thread pool, so small fits share the cluster instead of running
+one after another.
 """
 
 from __future__ import annotations
@@ -43,13 +44,12 @@ def candidate_text(params: dict) -> str:
     return json.dumps(params, sort_keys=True, default=str)
 
 
-def _cv_score(build, params: dict, sample: DataFrame, task: str, folds: int) -> float:
-    scores = []
-    for k in range(folds):
-        fit_rows = sample.filter(F.col("fold") != k)
-        eval_rows = sample.filter(F.col("fold") == k)
-        model = build(params).fit(fit_rows)
-        scores.append(score(model.transform(eval_rows), task))
+def _fold_score(build, params: dict, sample: DataFrame, task: str, k: int) -> float:
+    model = build(params).fit(sample.filter(F.col("fold") != k))
+    return score(model.transform(sample.filter(F.col("fold") == k)), task)
+
+
+def _mean_finite(scores: list[float]) -> float:
     finite = [s for s in scores if s == s]
     return sum(finite) / len(finite) if finite else float("nan")
 
@@ -69,8 +69,10 @@ def halving_search(frame: TrainingFrame, build, grid: list[dict], folds: int = F
     for rnd in range(steps + 1):
         r = min(rows * (factor ** rnd), n)
         sample = train.filter(F.col("_order") <= r)
+        jobs = [(i, k) for i in alive for k in range(folds)]
         with ThreadPoolExecutor(max_workers=parallelism) as pool:
-            scored = list(pool.map(lambda i: _cv_score(build, grid[i], sample, frame.task, folds), alive))
+            fold_scores = list(pool.map(lambda job: _fold_score(build, grid[job[0]], sample, frame.task, job[1]), jobs))
+        scored = [_mean_finite(fold_scores[j * folds:(j + 1) * folds]) for j in range(len(alive))]
         order = sorted(range(len(alive)), key=lambda j: (-(scored[j] if scored[j] == scored[j] else -math.inf), alive[j]))
         last = len(alive) == 1 or rnd == steps or r >= n
         keep = 1 if last else max(1, math.ceil(len(alive) / factor))
