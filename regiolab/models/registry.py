@@ -270,12 +270,12 @@ def _kernel_svc(p: dict, ctx: Context):
 
 def _svr(p: dict, ctx: Context):
     mapper = _kernel_map(p)
-    learner = MixedOnlineLinear(config=_cfg(
+    config = _cfg(
         kind="sgd", loss="epsilon_insensitive", epsilon=float(p.get("epsilon", 0.1)), penalty="l2",
-        alpha=1.0 / (float(p.get("C", 1.0)) * max(ctx.n, 1)), learning_rate="invscaling", eta0=0.05, epochs=8, seed=SEED))
+        alpha=1.0 / (float(p.get("C", 1.0)) * max(ctx.n, 1)), learning_rate="invscaling", eta0=0.05, epochs=8, seed=SEED)
     if mapper is None:
-        return learner
-    return Pipeline(stages=[mapper, learner.setFeaturesCol("kernel_features")])
+        return MixedOnlineLinear(config=config)
+    return Pipeline(stages=[mapper, MixedOnlineLinear(featuresCol="kernel_features", config=config)])
 
 
 def _online(kind: str):
