@@ -115,11 +115,14 @@ def enrich_panel(headcount: DataFrame, measures: DataFrame) -> DataFrame:
 
 def build_panel(register: DataFrame, lending: DataFrame) -> DataFrame:
     """Register rows and resolved lending rows to the panel (``PANEL_COLUMNS``)."""
+    # Lending values are limited to the register's date range by the inner
+    # join on date_reg = date_rep itself: the range filter only drops whole
+    # date_rep groups, and every joined month is a register month.  Not
+    # applying the filter separately keeps the register parsed once.
     headcount = monthly_headcount(register, ENTITY_TYPES).drop("n_records")
-    bounds = date_bounds(headcount)
     sors = lending.filter(F.col("topic") == "sors")
     cleaned = replace_outliers(known_regions(headcount, sors))
-    return enrich_panel(cleaned, positive_measure(lending, bounds))
+    return enrich_panel(cleaned, positive_measure(lending))
 
 
 def direction_label(panel: DataFrame, value: str = "sworkers", label: str = "estimated", invert: bool = False) -> DataFrame:
