@@ -62,7 +62,7 @@ def inner_limits(spark: SparkSession, data_dir: str) -> DataFrame:
 def activity_explode(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per accepted record and distinct top-level activity code."""
     docs = register_src.newest_release(inputs.read_input(spark, data_dir, "register_docs"))
-    parsed = register_src.parse_records(docs.select("doc_id", "xml"), keep_codes=True)
+    parsed = register_src.parse_records(register_src.spread_over_cores(docs.select("doc_id", "xml")), keep_codes=True)
     accepted = parsed.filter(F.col("reason").isNull()).dropDuplicates(["doc_id"])
     return accepted.select(
         "doc_id",
@@ -139,7 +139,8 @@ def _release_rows(spark: SparkSession, data_dir: str, which: str) -> DataFrame:
     else:
         wanted = releases[-2:-1]
     chosen = docs.filter(F.col("release_date").isin(wanted))
-    parsed = register_src.parse_records(chosen.select("release_date", "doc_id", "member_name", "rec_no", "xml"))
+    parsed = register_src.parse_records(register_src.spread_over_cores(
+        chosen.select("release_date", "doc_id", "member_name", "rec_no", "xml")))
     return parsed.filter(F.col("reason").isNull()).dropDuplicates(["doc_id"]).select(
         "release_date", *register_src.PARSED_COLUMNS
     )

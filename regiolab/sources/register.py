@@ -228,7 +228,20 @@ def register_rows(docs: DataFrame) -> DataFrame:
     are removed after parsing, when the rows are narrow.
     """
     newest = newest_release(docs).select("doc_id", "member_name", "rec_no", "xml")
-    return parse_records(newest).dropDuplicates(["doc_id"])
+    return parse_records(spread_over_cores(newest)).dropDuplicates(["doc_id"])
+
+
+def spread_over_cores(docs: DataFrame) -> DataFrame:
+    """Deal ``docs`` round-robin over the cluster's cores when its scan has fewer splits.
+
+    Parsing XML is CPU-bound, and a release stored in a few large row groups
+    would otherwise be parsed by as many tasks.  A scan with at least one
+    split per core is returned as it is, so no shuffle is added there.
+    """
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    if docs.rdd.getNumPartitions() < cores:
+        return docs.repartition(cores)
+    return docs
 
 
 def accepted_rows(parsed: DataFrame) -> DataFrame:
