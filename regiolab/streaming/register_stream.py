@@ -22,6 +22,8 @@ so a restarted query resumes where it stopped.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -55,6 +57,20 @@ class ReleaseMerger:
             return None
         return spark.read.option("basePath", self.parsed_dir).parquet(self.parsed_dir)
 
+    def newest_release(self) -> dt.date | None:
+        """Newest release stored so far, read from the partition folder names.
+
+        Listing the ``release_date=`` folders costs no data scan, however
+        many batches are stored.
+        """
+        fs, base = self.store._fs(self.parsed_dir)
+        if not fs.exists(base):
+            return None
+        pattern = self.store.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(base, "batch=*/release_date=*")
+        found = fs.globStatus(pattern) or []
+        dates = [dt.date.fromisoformat(s.getPath().getName().split("=", 1)[1]) for s in found]
+        return max(dates, default=None)
+
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         docs = register_src.with_release_date(batch).filter(F.col("release_date").isNotNull())
         parsed = register_src.parse_records(docs.select("release_date", "doc_id", "member_name", "rec_no", "xml"))
@@ -71,11 +87,10 @@ class ReleaseMerger:
 
     def publish(self, spark: SparkSession, touched_release) -> None:
         """Rebuild the published register when ``touched_release`` is the newest."""
-        rows = self.parsed_rows(spark)
-        newest = rows.agg(F.max("release_date")).first()[0]
-        if touched_release < newest:
+        newest = self.newest_release()
+        if newest is None or touched_release < newest:
             return
-        release = rows.filter(F.col("release_date") == F.lit(newest)).dropDuplicates(["doc_id"])
+        release = self.parsed_rows(spark).filter(F.col("release_date") == F.lit(newest)).dropDuplicates(["doc_id"])
         release = release.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             self.store.write(release.filter(F.col("reason").isNotNull())
