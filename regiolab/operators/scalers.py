@@ -66,24 +66,45 @@ def yeo_johnson_expr(x: Column, lam: float) -> Column:
     return F.when(x >= 0, pos).otherwise(neg)
 
 
+def yeo_johnson_col(x: Column, lam: Column) -> Column:
+    """The Yeo-Johnson transform of ``x`` for a lambda held in a column."""
+    pos = F.when(F.abs(lam) < 1e-12, F.log1p(x)).otherwise((F.pow(x + 1.0, lam) - 1.0) / lam)
+    neg = (F.when(F.abs(lam - 2.0) < 1e-12, -F.log1p(-x))
+           .otherwise(-(F.pow(1.0 - x, 2.0 - lam) - 1.0) / (2.0 - lam)))
+    return F.when(x >= 0, pos).otherwise(neg)
+
+
+def _grid_pairs(c: str, grid: list[float]) -> Column:
+    """``(f, i, lam, x)`` structs: feature ``c`` paired with each grid lambda."""
+    return F.transform(
+        F.array(*[F.lit(float(v)) for v in grid]),
+        lambda lam, i: F.struct(F.lit(c).alias("f"), i.alias("i"), lam.alias("lam"), _x(c).alias("x")),
+    )
+
+
 def _yj_log_likelihood(df: DataFrame, grids: dict[str, list[float]]) -> dict:
-    """Log-likelihood of every (feature, lambda) pair in one aggregate."""
-    aggs = []
-    for c, grid in grids.items():
-        x = _x(c)
-        aggs.append(F.count(x).alias(f"{c}__n"))
-        aggs.append(F.sum(F.signum(x) * F.log1p(F.abs(x))).alias(f"{c}__s"))
-        for i, lam in enumerate(grid):
-            aggs.append(F.var_pop(yeo_johnson_expr(x, lam)).alias(f"{c}__v{i}"))
-    row = df.agg(*aggs).first().asDict()
+    """Log-likelihood of every (feature, lambda) pair.
+
+    Each row is expanded into one row per pair and reduced by one
+    ``groupBy``; partial aggregation leaves one row per pair and partition
+    to shuffle, and only the per-pair sums reach the driver.
+    """
+    pairs = df.select(F.inline(F.concat(*[_grid_pairs(c, g) for c, g in grids.items()])))
+    x = F.col("x")
+    sums = pairs.groupBy("f", "i").agg(
+        F.count(x).alias("n"),
+        F.sum(F.signum(x) * F.log1p(F.abs(x))).alias("s"),
+        F.var_pop(yeo_johnson_col(x, F.col("lam"))).alias("v"),
+    ).collect()
+    found = {(r.f, r.i): r for r in sums}
     out = {}
     for c, grid in grids.items():
-        n, s = row[f"{c}__n"], row[f"{c}__s"] or 0.0
         scores = []
         for i, lam in enumerate(grid):
-            v = row[f"{c}__v{i}"]
+            r = found.get((c, i))
+            v = r.v if r is not None else None
             ok = v is not None and v > 0 and math.isfinite(v)
-            scores.append(-(n / 2.0) * math.log(v) + (lam - 1.0) * s if ok else -math.inf)
+            scores.append(-(r.n / 2.0) * math.log(v) + (lam - 1.0) * (r.s or 0.0) if ok else -math.inf)
         out[c] = scores
     return out
 
@@ -91,7 +112,7 @@ def _yj_log_likelihood(df: DataFrame, grids: dict[str, list[float]]) -> dict:
 def _fit_yeo_johnson(df: DataFrame, cols: list[str], lo: float = -6.0, hi: float = 6.0, points: int = 25, passes: int = 5) -> dict:
     """Maximum-likelihood lambda per feature by successive grid refinement.
 
-    Each pass is one aggregate that scores a grid of lambdas for every
+    Each pass is one Spark job that scores a grid of lambdas for every
     feature; the next pass zooms in around the best one.
     """
     bounds = {c: (lo, hi) for c in cols}

@@ -117,6 +117,38 @@ def test_scalers_use_training_rows_only(spark):
             assert v == pytest.approx(expect(x)), (method, x)
 
 
+def _yj(x, lam):
+    x = np.asarray(x, dtype=float)
+    out = np.empty_like(x)
+    pos, neg = x >= 0, x < 0
+    out[pos] = np.log1p(x[pos]) if abs(lam) < 1e-12 else ((x[pos] + 1.0) ** lam - 1.0) / lam
+    out[neg] = -np.log1p(-x[neg]) if abs(lam - 2.0) < 1e-12 else -((1.0 - x[neg]) ** (2.0 - lam) - 1.0) / (2.0 - lam)
+    return out
+
+
+def _yj_log_likelihood(x, lam):
+    return -(len(x) / 2.0) * math.log(np.var(_yj(x, lam))) + (lam - 1.0) * np.sum(np.sign(x) * np.log1p(np.abs(x)))
+
+
+def test_yeo_johnson_lambda_matches_brute_force(spark):
+    rng = np.random.RandomState(11)
+    x = np.concatenate([rng.lognormal(1.0, 0.9, size=60), [0.0, 0.0, -0.5, -3.0, 250.0]])
+    rows = [(float(v),) for v in x] + [(None,)]
+    df = spark.createDataFrame(rows, "x DOUBLE")
+    model = scalers.FeatureScaler(inputCols=["x"], method="yeo_johnson").fit(df)
+    lam = model.parameters()["x"]["lambda"]
+    grid = np.arange(-6.0, 6.0 + 1e-9, 1e-3)
+    scores = np.array([_yj_log_likelihood(x, g) for g in grid])
+    assert abs(lam - grid[scores.argmax()]) < 2e-3
+    assert _yj_log_likelihood(x, lam) >= scores.max() - 1e-6
+    psi = _yj(x, lam)
+    out_col = model.outputCols()[0]
+    got = {r.x: r[out_col] for r in model.transform(df).collect()}
+    assert got[None] is None
+    for v, want in zip(x, (psi - psi.mean()) / psi.std()):
+        assert got[float(v)] == pytest.approx(want, rel=1e-9, abs=1e-9)
+
+
 def test_correlation_table_matches_numpy(spark):
     rng = np.random.RandomState(3)
     x = rng.normal(size=40)
