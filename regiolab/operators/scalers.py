@@ -181,16 +181,42 @@ def spline_basis(x: Column, p: dict) -> list[Column]:
     return [spline_b(u - F.lit(float(j)) + F.lit(float(SPLINE_DEGREE))) for j in range(SPLINE_COLUMNS)]
 
 
-def quantile_level(x: Column, quantiles: list[float]) -> Column:
-    """Interpolated level of ``x`` among sorted ``quantiles`` (ties: middle)."""
+def _count_below(x: Column, sorted_values: list[float], strict: bool) -> Column:
+    """How many of ``sorted_values`` are ``< x`` (``strict``) or ``<= x``.
+
+    A binary search written as nested comparisons with literals: about
+    log2(len) comparisons per row, all in generated code.  NULL for a NULL
+    ``x``.
+    """
+    def count(lo: int, hi: int) -> Column:
+        if lo == hi:
+            return F.lit(lo)
+        mid = (lo + hi) // 2
+        v = F.lit(float(sorted_values[mid]))
+        return F.when(x > v if strict else x >= v, count(mid + 1, hi)).otherwise(count(lo, mid))
+
+    return F.when(x.isNotNull(), count(0, len(sorted_values)))
+
+
+def quantile_ranks(x: Column, quantiles: list[float]) -> tuple[Column, Column]:
+    """How many ``quantiles`` are ``<= x`` and how many are ``< x``."""
+    return _count_below(x, quantiles, strict=False), _count_below(x, quantiles, strict=True)
+
+
+def quantile_level(x: Column, quantiles: list[float], ranks: tuple[Column, Column] | None = None) -> Column:
+    """Interpolated level of ``x`` among sorted ``quantiles`` (ties: middle).
+
+    ``ranks`` are the two counts of :func:`quantile_ranks`, passed in as
+    already projected columns so that each search runs once per row rather
+    than once per place the level formula uses it.
+    """
     q = len(quantiles)
     if q == 0:
         return F.lit(None).cast("double")
     if q == 1:
         return F.when(x < quantiles[0], 0.0).when(x > quantiles[0], 1.0).otherwise(0.5)
     qs = F.array(*[F.lit(float(v)) for v in quantiles])
-    le = F.size(F.filter(qs, lambda v: v <= x))
-    lt = F.size(F.filter(qs, lambda v: v < x))
+    le, lt = ranks if ranks is not None else quantile_ranks(x, quantiles)
     last = q - 1
 
     def level(i):
@@ -237,6 +263,8 @@ def output_names(method: str, col: str) -> list[str]:
 
 def apply(df: DataFrame, method: str, params: dict) -> DataFrame:
     """Add the scaled columns of every fitted column."""
+    if method == "quantile":
+        return _apply_quantile(df, params)
     new = {}
     for c, p in params.items():
         out = scaled(_x(c), method, p)
@@ -245,6 +273,20 @@ def apply(df: DataFrame, method: str, params: dict) -> DataFrame:
     return df.withColumns(new)
 
 
+def _apply_quantile(df: DataFrame, params: dict) -> DataFrame:
+    """Quantile levels in two projections: the rank searches, then the levels."""
+    ranks, levels = {}, {}
+    for i, (c, p) in enumerate(params.items()):
+        qs = p["quantiles"]
+        if len(qs) > 1:
+            le_name, lt_name = f"__rank_le_{i}", f"__rank_lt_{i}"
+            ranks.update(zip((le_name, lt_name), quantile_ranks(_x(c), qs)))
+            levels[output_names("quantile", c)[0]] = quantile_level(_x(c), qs, (F.col(le_name), F.col(lt_name)))
+        else:
+            levels[output_names("quantile", c)[0]] = quantile_level(_x(c), qs)
+    return df.withColumns(ranks).withColumns(levels).drop(*ranks)
+
+
 # --- pipeline stage -----------------------------------------------------
 
 class _ScalerParams(HasInputCols):

@@ -211,3 +211,24 @@ def test_isolation_forest_scores_outlier_highest(spark):
     assert np.all((scores > 0) & (scores <= 1))
     assert np.allclose(scores, again)
     assert scores[-1] == scores.max()
+
+
+def _quantile_level_brute(v, qs):
+    """Mean of the interpolated level read upward and read downward (ties: middle)."""
+    qs = np.asarray(qs, dtype=float)
+    refs = np.linspace(0.0, 1.0, len(qs))
+    up = np.interp(v, qs, refs)
+    down = -np.interp(-v, -qs[::-1], -refs[::-1])
+    return 0.5 * (up + down)
+
+
+def test_quantile_levels_match_brute_force(spark):
+    qs = [-2.0, 0.0, 0.0, 0.0, 1.5, 3.0, 3.0, 7.0, 11.0]
+    xs = [-5.0, -2.0, -1.0, 0.0, 0.5, 1.5, 2.0, 3.0, 5.0, 7.0, 11.0, 12.0, None]
+    df = spark.createDataFrame([(x,) for x in xs], "x DOUBLE")
+    out = scalers.apply(df, "quantile", {"x": {"quantiles": qs}})
+    got = {r.x: r["x__scaled"] for r in out.collect()}
+    assert set(out.columns) == {"x", "x__scaled"}
+    assert got[None] is None
+    for x in xs[:-1]:
+        assert got[x] == pytest.approx(_quantile_level_brute(x, qs), abs=1e-12), x
