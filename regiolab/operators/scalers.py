@@ -181,34 +181,18 @@ def spline_basis(x: Column, p: dict) -> list[Column]:
     return [spline_b(u - F.lit(float(j)) + F.lit(float(SPLINE_DEGREE))) for j in range(SPLINE_COLUMNS)]
 
 
-def _count_below(x: Column, sorted_values: list[float], strict: bool) -> Column:
-    """How many of ``sorted_values`` are ``< x`` (``strict``) or ``<= x``.
-
-    A binary search written as nested comparisons with literals: about
-    log2(len) comparisons per row, all in generated code.  NULL for a NULL
-    ``x``.
-    """
-    def count(lo: int, hi: int) -> Column:
-        if lo == hi:
-            return F.lit(lo)
-        mid = (lo + hi) // 2
-        v = F.lit(float(sorted_values[mid]))
-        return F.when(x > v if strict else x >= v, count(mid + 1, hi)).otherwise(count(lo, mid))
-
-    return F.when(x.isNotNull(), count(0, len(sorted_values)))
-
-
 def quantile_ranks(x: Column, quantiles: list[float]) -> tuple[Column, Column]:
     """How many ``quantiles`` are ``<= x`` and how many are ``< x``."""
-    return _count_below(x, quantiles, strict=False), _count_below(x, quantiles, strict=True)
+    qs = F.array(*[F.lit(float(v)) for v in quantiles])
+    return F.size(F.filter(qs, lambda v: v <= x)), F.size(F.filter(qs, lambda v: v < x))
 
 
 def quantile_level(x: Column, quantiles: list[float], ranks: tuple[Column, Column] | None = None) -> Column:
     """Interpolated level of ``x`` among sorted ``quantiles`` (ties: middle).
 
     ``ranks`` are the two counts of :func:`quantile_ranks`, passed in as
-    already projected columns so that each search runs once per row rather
-    than once per place the level formula uses it.
+    already projected columns so that each array scan runs once per row
+    rather than once per place the level formula uses it.
     """
     q = len(quantiles)
     if q == 0:
@@ -233,7 +217,8 @@ def quantile_level(x: Column, quantiles: list[float], ranks: tuple[Column, Colum
     right = F.when(le - 1 >= last, F.lit(1.0)).otherwise(interp(le - 1))
     left = F.when(lt <= 0, F.lit(0.0)).otherwise(interp(lt - 1))
     mid = (right + left) / 2.0
-    return F.when(le == 0, F.lit(0.0)).when(lt >= q, F.lit(1.0)).otherwise(mid)
+    return F.when(x.isNull(), F.lit(None).cast("double")).when(le == 0, F.lit(0.0)) \
+        .when(lt >= q, F.lit(1.0)).otherwise(mid)
 
 
 def scaled(x: Column, method: str, p: dict) -> Column | list[Column]:
@@ -274,7 +259,7 @@ def apply(df: DataFrame, method: str, params: dict) -> DataFrame:
 
 
 def _apply_quantile(df: DataFrame, params: dict) -> DataFrame:
-    """Quantile levels in two projections: the rank searches, then the levels."""
+    """Quantile levels in two projections: the rank counts, then the levels."""
     ranks, levels = {}, {}
     for i, (c, p) in enumerate(params.items()):
         qs = p["quantiles"]
