@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regiolab.config import read_input
-from regiolab.llm.words import Texts, lower, span_hashes, spans, text_pieces
+from regiolab.llm.words import PUNCTUATION, Texts, lower, span_hasher, spans, text_pieces
 
 #: Phrases that name a licence, and its label.
 PHRASES = {
@@ -44,9 +44,6 @@ NOTICES = {
 #: One error is allowed for this many characters of a notice.
 CHARACTERS_PER_ERROR = 10
 
-_BREAKS = np.ones(256, dtype=bool)
-_BREAKS[48:58] = _BREAKS[97:123] = _BREAKS[128:] = False
-
 _FOUND = (
     "doc_id long, n_words long, places array<struct<label: string, word: long>>, "
     "notices array<struct<label: string, start: long, end: long, errors: int, likeness: double>>"
@@ -104,14 +101,14 @@ def find_notices(text: str) -> list[tuple[str, int, int, int, float]]:
 
 def find_phrases(texts: Texts) -> tuple[np.ndarray, list[list[tuple[str, int]]]]:
     """Word counts of lower-cased texts, and for each the (label, word number) of every phrase."""
-    starts, ends, first = spans(texts, _BREAKS)
-    hashes = span_hashes(texts.data, starts, ends)
+    starts, ends, first = spans(texts, PUNCTUATION)
+    hashes = span_hasher(texts.data)(starts, ends)
     places: list[list[tuple[str, int]]] = [[] for _ in range(len(texts))]
     for phrase, label in PHRASES.items():
         words = phrase.encode().split()
         joined = np.frombuffer(b"".join(words), np.uint8)
         at = np.cumsum([0, *map(len, words)])
-        wanted = span_hashes(joined, at[:-1], at[1:])
+        wanted = span_hasher(joined)(at[:-1], at[1:])
         hits = np.flatnonzero(hashes[: max(0, len(hashes) - len(words) + 1)] == wanted[0])
         for k in range(1, len(words)):
             hits = hits[hashes[hits + k] == wanted[k]]

@@ -9,7 +9,7 @@ tab to carriage return; letters A-Z count as a-z.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,6 +19,9 @@ PIECE_BYTES = 2_000_000
 
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[32, 9, 10, 11, 12, 13]] = True
+#: Breaks between words of ASCII letters, digits and any character beyond ASCII.
+PUNCTUATION = np.ones(256, dtype=bool)
+PUNCTUATION[48:58] = PUNCTUATION[65:91] = PUNCTUATION[97:123] = PUNCTUATION[128:] = False
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 
@@ -100,18 +103,18 @@ class _Powers:
         return cls.up, cls.down
 
 
-def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of every span's bytes; equal bytes have equal hashes."""
+def span_hasher(data: np.ndarray) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    """A function from starts and ends to 64-bit hashes of the bytes between; equal bytes have equal hashes."""
     up, down = _Powers.of(len(data) + 1)
     sums = np.zeros(len(data) + 1, dtype=np.uint64)
     np.cumsum(_BYTE_CODES[data] * up[: len(data)], out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * down[starts])
+    return lambda starts, ends: mix((sums[ends] - sums[starts]) * down[starts])
 
 
 def word_hashes(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     """The hash of every lower-cased word in order, and each text's first word index."""
     starts, ends, first = spans(texts)
-    return span_hashes(lower(texts.data), starts, ends), first
+    return span_hasher(lower(texts.data))(starts, ends), first
 
 
 def shingle_sets(texts: Texts, width: int) -> Iterator[np.ndarray]:
