@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from regiolab.config import cut_lineage, read_input
+from regiolab.llm.rows import if_small
 
 WORD = r"[^\x20\x09-\x0D]+"
 #: Relative weights of the sources in code point order, repeated as often as needed.
@@ -122,14 +123,15 @@ def source_cuts(rows: DataFrame, weights: Sequence[float] = SOURCE_WEIGHTS, most
     miss = F.abs(F.col("mix_size") - F.col("gap"))
     last = (
         rows.select("source", "mix_range", "mix_key", "mix_size")
-        .join(cuts, F.col("source").eqNullSafe(F.col("cut_source")))
+        .join(if_small(cuts), F.col("source").eqNullSafe(F.col("cut_source")))
         .where(~in_sample() & (miss < F.col("gap")))
         .groupBy(F.col("source").alias("named"))
         .agg(F.min(F.struct(miss.alias("miss"), "mix_key")).alias("last"))
     )
-    return cuts.join(last, F.col("cut_source").eqNullSafe(F.col("named")), "left").select(
+    ends = cuts.join(last, F.col("cut_source").eqNullSafe(F.col("named")), "left").select(
         "cut_source", "source_size", "target", "epochs", "cut_range", "cut_key", F.col("last.mix_key").alias("last_key")
     )
+    return if_small(cut_lineage(ends))
 
 
 def in_sample() -> Column:

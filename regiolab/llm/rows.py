@@ -11,6 +11,19 @@ def row_key() -> Column:
     return F.xxhash64("doc_id", "text")
 
 
+#: Rows up to which a table of short rows is sent to every task.
+SMALL_TABLE = 100_000
+
+
+def if_small(table: DataFrame) -> DataFrame:
+    """``table``, marked for broadcast where it has at most SMALL_TABLE rows; else joined by shuffle.
+
+    Spares a join on few, uneven keys the shuffle of its large side.  ``table``
+    should be stored, as it is counted.
+    """
+    return F.broadcast(table) if table.limit(SMALL_TABLE + 1).count() <= SMALL_TABLE else table
+
+
 def keep_rows(docs: DataFrame, kept: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose row_key is in ``kept``, once each where both id and text repeat.
 
