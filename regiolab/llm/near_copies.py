@@ -83,6 +83,23 @@ def star_links(keys: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return order[first], links[0], links[1]
 
 
+def spanning_links(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Links from every node to the smallest one that the given links reach, one per node."""
+    nodes, ends = np.unique(np.concatenate([left, right]), return_inverse=True)
+    a, b = ends[: len(left)], ends[len(left) :]
+    least = np.arange(len(nodes))
+    while True:
+        before = least.copy()
+        low = np.minimum(least[a], least[b])
+        np.minimum.at(least, a, low)
+        np.minimum.at(least, b, low)
+        least = least[least]
+        if np.array_equal(least, before):
+            break
+    moved = least != np.arange(len(nodes))
+    return nodes[moved], nodes[least[moved]]
+
+
 def _keys(width: int, percent: int, ranges: int):
     """Map texts to their keys in packed arrays, one row per key range."""
 
@@ -90,6 +107,7 @@ def _keys(width: int, percent: int, ranges: int):
         keys = np.concatenate(keys)
         docs = np.repeat(np.array(docs, np.int64), counts)
         mine, left, right = star_links(keys, docs)
+        left, right = spanning_links(left, right)
         keys, docs = keys[mine], docs[mine]
         where = ((keys >> np.uint64(32)) * np.uint64(ranges)) >> np.uint64(32)
         at = np.searchsorted(where, np.arange(ranges + 1, dtype=np.uint64)).astype(np.int32)
@@ -129,18 +147,20 @@ def _keys(width: int, percent: int, ranges: int):
 
 
 def _candidates(table: pa.Table) -> pa.Table:
-    """Links between all documents of one key range that share a key, and those found on the way."""
+    """Links that connect the documents sharing a key of one range, with those found on the way."""
     flat = {c: table[c].combine_chunks().flatten().to_numpy(zero_copy_only=False) for c in ("keys", "docs", "left", "right")}
     _, left, right = star_links(flat["keys"], flat["docs"])
-    return pa.table({"a": np.concatenate([left, flat["left"]]), "b": np.concatenate([right, flat["right"]])})
+    a, b = spanning_links(np.concatenate([left, flat["left"]]), np.concatenate([right, flat["right"]]))
+    return pa.table({"a": a, "b": b})
 
 
 def candidate_links(docs: DataFrame, width: int, percent: int) -> DataFrame:
     """Edges (a, b) that connect all documents sharing a key.
 
-    Keys are spread over as many ranges as the session has shuffle partitions.
+    Keys are spread over half as many ranges as the session has shuffle
+    partitions: near copies share many keys, and a range reports each pair once.
     """
-    ranges = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranges = -(-int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")) // 2)
     packed = "range int, keys array<long>, docs array<long>, left array<long>, right array<long>"
     keys = docs.select("doc_id", "text").mapInArrow(_keys(width, percent, ranges), packed)
     return keys.groupBy("range").applyInArrow(_candidates, "a long, b long")
