@@ -19,19 +19,23 @@ from __future__ import annotations
 import json
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regiolab.config import read_input
-from regiolab.llm.words import text_pieces
+from regiolab.llm.words import span_hasher, text_pieces
 
 VOCABULARY = "byte_bpe_50k.json"
+#: How a byte-level vocabulary splits a text into words before merging.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: Fragments of these characters (ASCII, and U+00C0 to U+04FF) mean the same to both tokenizer libraries.
+USUAL = re.compile(rb"(?:[\x20-\x7E\n\t\r]|[\xC3-\xD3][\x80-\xBF])*")
 #: Distinct fragments remembered per task; beyond it the memory starts afresh.
 REMEMBERED = 400_000
 
@@ -51,6 +55,7 @@ class Codec:
     """A tokenizer file with its forced boundaries and its tokens' bytes."""
 
     def __init__(self, path: str):
+        import tiktoken
         from tokenizers import Tokenizer
 
         with open(path, encoding="utf-8") as file:
@@ -60,17 +65,22 @@ class Codec:
         self.tokenizer.no_truncation()
         letters = byte_letters()
         special = {t["id"]: t["content"] for t in stated["added_tokens"]}
-        tokens = {i: bytes(letters[c] for c in word) for word, i in stated["model"]["vocab"].items() if i not in special}
-        tokens |= {i: content.encode() for i, content in special.items()}
+        plain = {i: bytes(letters[c] for c in word) for word, i in stated["model"]["vocab"].items() if i not in special}
+        merged = [i for i, token in sorted(plain.items()) if len(token) > 1]
+        merges = [m if isinstance(m, list) else m.split(" ") for m in stated["model"]["merges"]]
+        if [stated["model"]["vocab"]["".join(m)] for m in merges] != merged:
+            raise ValueError(f"{path}: the tokens of the vocabulary are not in the order of their merges")
+        self.quick = tiktoken.Encoding("plain", pat_str=SPLIT, mergeable_ranks={t: i for i, t in plain.items()}, special_tokens={})
+        tokens = plain | {i: content.encode() for i, content in special.items()}
         self.special = re.compile(b"|".join(re.escape(c.encode()) for c in special.values()) or b"(?!)")
         size = max(tokens) + 1
         self.token_starts = np.concatenate([[0], np.cumsum([len(tokens.get(i, b"")) for i in range(size)])])
         self.token_bytes = np.frombuffer(b"".join(tokens.get(i, b"") for i in range(size)), dtype=np.uint8)
-        self.cut = self._forced(v for i, v in tokens.items() if i not in special)
+        self.cut = self._forced(plain.values())
         self.forget()
 
     @staticmethod
-    def _forced(tokens: Iterator[bytes]) -> np.ndarray:
+    def _forced(tokens: Iterable[bytes]) -> np.ndarray:
         """For each byte pair, whether a text is certain to be cut between the two."""
         cut = np.ones((256, 256), dtype=bool)
         for token in tokens:
@@ -84,43 +94,56 @@ class Codec:
         return cut.ravel()
 
     def forget(self) -> None:
-        self.known: dict[bytes, int] = {}
-        self.ids: list[np.ndarray] = []
-
-    def _learn(self, fragments: list[bytes]) -> None:
-        encoded = self.tokenizer.encode_batch([f.decode() for f in fragments], add_special_tokens=False)
-        for fragment, found in zip(fragments, encoded, strict=True):
-            self.known[fragment] = len(self.ids)
-            self.ids.append(np.array(found.ids, dtype=np.int32))
-
-    def fragments(self, data: np.ndarray, bounds: np.ndarray) -> tuple[list[bytes], np.ndarray]:
-        """All texts' fragments in order, and each text's first fragment (one more at the end)."""
-        pairs = (data[:-1].astype(np.uint16) << np.uint16(8)) | data[1:]
-        cuts = np.flatnonzero(self.cut[pairs]) + 1
-        raw = data.tobytes()
-        for match in self.special.finditer(raw):
-            inside = (cuts > match.start()) & (cuts < match.end())
-            cuts = np.concatenate([cuts[~inside], match.span()])
-        cuts = np.unique(np.concatenate([cuts, bounds]))
-        points = cuts.tolist()
-        return [raw[a:b] for a, b in zip(points, points[1:])], np.searchsorted(cuts, bounds)
+        """Start the memory of fragments afresh: their hashes in order, and where each one's ids are."""
+        self.hashes, self.places = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        self.ids, self.starts = np.zeros(0, np.int32), np.zeros(1, np.int64)
+
+    def encode_fragment(self, fragment: bytes) -> list[int]:
+        """The ids of one fragment; rare characters and special strings take the slower library."""
+        if USUAL.fullmatch(fragment) and not self.special.search(fragment):
+            return self.quick.encode_ordinary(fragment.decode())
+        return self.tokenizer.encode(fragment.decode(), add_special_tokens=False).ids
+
+    def _learn(self, hashes: np.ndarray, fragments: list[bytes]) -> None:
+        found = [self.encode_fragment(f) for f in fragments]
+        ends = self.starts[-1] + np.cumsum([len(x) for x in found])
+        places = np.concatenate([self.places, len(self.starts) - 1 + np.arange(len(found))])
+        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), np.int32)])
+        self.starts = np.concatenate([self.starts, ends])
+        hashes = np.concatenate([self.hashes, hashes])
+        order = np.argsort(hashes, kind="stable")
+        self.hashes, self.places = hashes[order], places[order]
+
+    def _find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        at = np.minimum(np.searchsorted(self.hashes, hashes), max(0, len(self.hashes) - 1))
+        return at, self.hashes[at] == hashes if len(self.hashes) else np.zeros(len(hashes), bool)
+
+    def cuts(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """All certain cuts of the texts, their bounds included, in order."""
+        cuts = np.flatnonzero(self.cut[(data[:-1].astype(np.uint16) << np.uint16(8)) | data[1:]]) + 1
+        spans = [m.span() for m in self.special.finditer(data.tobytes())]
+        for start, end in spans:
+            cuts = cuts[(cuts <= start) | (cuts >= end)]
+        return np.unique(np.concatenate([cuts, bounds, *spans]).astype(np.int64))
 
     def encode(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array, and each text's first position (one more at the end)."""
         if len(data) == 0:
             return np.zeros(0, np.int32), np.zeros(len(bounds), np.int64)
-        if len(self.known) > REMEMBERED:
+        if len(self.hashes) > REMEMBERED:
             self.forget()
-        fragments, first = self.fragments(data, bounds)
-        new = list({f for f in fragments if f not in self.known})
-        if new:
-            self._learn(new)
-        which = np.fromiter(map(self.known.__getitem__, fragments), dtype=np.int64, count=len(fragments))
-        used, which = np.unique(which, return_inverse=True)
-        values = [self.ids[k] for k in used.tolist()]
-        starts = np.concatenate([[0], np.cumsum([len(v) for v in values])])
-        ids, at = expand(np.concatenate(values), starts, which)
-        return ids, at[first]
+        cuts = self.cuts(data, bounds)
+        hashes, one, which = np.unique(span_hasher(data)(cuts[:-1], cuts[1:]), return_index=True, return_inverse=True)
+        _, known = self._find(hashes)
+        if not known.all():
+            raw, new = data.tobytes(), one[~known]
+            self._learn(hashes[~known], [raw[a:b] for a, b in zip(cuts[new].tolist(), cuts[new + 1].tolist(), strict=True)])
+        ids, at = expand(self.ids, self.starts, self.places[self._find(hashes)[0]][which])
+        first = at[np.searchsorted(cuts, bounds)]
+        # Fragments are told apart by hash; that the ids spell the texts proves that none were mixed up.
+        if self.decode(ids, first)[0] != data.tobytes():
+            raise ValueError("two fragments share a hash")
+        return ids, first
 
     def decode(self, ids: np.ndarray, first: np.ndarray) -> tuple[bytes, np.ndarray]:
         """The bytes of all texts, and each text's first byte (one more at the end)."""
@@ -149,13 +172,15 @@ def tokenizer_path(path: str | None = None) -> str:
 def encode_text(path: str):
     """A column function from text to the array of its token ids."""
 
-    @F.pandas_udf("array<int>")
-    def encoded(texts: pd.Series) -> pd.Series:
-        out: list[np.ndarray] = []
-        for _, piece in text_pieces(pa.array(texts, pa.large_string(), from_pandas=True)):
-            ids, first = codec(path).encode(piece.data, piece.bounds)
-            out += np.split(ids, first[1:-1])
-        return pd.Series(out, dtype=object)
+    @F.arrow_udf("array<int>")
+    def encoded(texts: pa.Array) -> pa.Array:
+        ids, ends, total = [np.zeros(0, np.int32)], [np.zeros(1, np.int64)], 0
+        for _, piece in text_pieces(texts):
+            found, first = codec(path).encode(piece.data, piece.bounds)
+            ids.append(found)
+            ends.append(total + first[1:])
+            total += len(found)
+        return pa.ListArray.from_arrays(np.concatenate(ends).astype(np.int32), pa.array(np.concatenate(ids)))
 
     return encoded
 
@@ -163,15 +188,16 @@ def encode_text(path: str):
 def decode_ids(path: str):
     """A column function from an array of token ids to the text; broken characters become U+FFFD."""
 
-    @F.pandas_udf("string")
-    def decoded(lists: pd.Series) -> pd.Series:
+    @F.arrow_udf("string")
+    def decoded(lists: pa.Array) -> pa.Array:
         out: list[str] = []
-        for k in range(0, len(lists), 256):
-            part = [np.asarray(x if x is not None else [], dtype=np.int64) for x in lists[k : k + 256]]
-            first = np.concatenate([[0], np.cumsum([len(x) for x in part])])
-            data, at = codec(path).decode(np.concatenate(part), first)
+        for k in range(0, len(lists), 512):
+            part = lists.slice(k, 512)
+            lengths = part.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
+            first = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int64)
+            data, at = codec(path).decode(part.flatten().to_numpy(zero_copy_only=False), first)
             out += [data[a:b].decode("utf-8", "replace") for a, b in zip(at[:-1].tolist(), at[1:].tolist(), strict=True)]
-        return pd.Series(out, dtype=object)
+        return pa.array(out, pa.string())
 
     return decoded
 
