@@ -21,7 +21,8 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from regiolab.config import read_input
+from regiolab.config import cut_lineage, read_input
+from regiolab.llm.rows import if_small
 
 WORD = r"[^\x20\x09-\x0D]+"
 SYMBOLS = r"[#*$%&|<>]"
@@ -34,7 +35,8 @@ COMMON_WORDS = {
     "fr": ["de", "la", "le", "et", "les", "des", "en", "un", "une", "est", "que", "pour"],
     "es": ["de", "la", "que", "el", "en", "y", "a", "los", "del", "las", "un", "por"],
 }
-#: Repetition: words per window, and the percentage of words in repeated windows that fails a text.
+WHITE_SPACE = "\t\n\x0b\f\r"
+#: Repetition: words per window (a power of two), and the percentage of words in repeated windows that fails a text.
 WINDOW = 8
 MOST_REPEATED_PERCENT = 30
 FEWEST_WORDS = 20
@@ -46,31 +48,48 @@ FARTHEST_CLASSES = 0.3
 FARTHEST_COMMON = 0.6
 
 
-def repeated_words(words: str, window: int = WINDOW) -> tuple[Column, Column, Column]:
-    """Expressions for three steps: window hashes, repeated windows' places, and the words they cover.
+def words_of(text: Column) -> Column:
+    """The runs of anything but white space; plain replacements and a one-letter split keep this cheap."""
+    return F.array_remove(F.split(spaced(text), " "), "")
 
-    Each step reads the column of the one before: ``__windows``, then
-    ``__ordered``.  Only texts with a repeated window are sorted.
-    """
-    count = F.size(words) - window + 1
-    hashes = F.when(
-        count > 1, F.transform(F.sequence(F.lit(1), count), lambda i: F.xxhash64(F.slice(words, i, window)))
+
+def spaced(text: Column) -> Column:
+    """``text`` with every white-space character as a space."""
+    for character in WHITE_SPACE:
+        text = F.replace(text, F.lit(character), F.lit(" "))
+    return text
+
+
+def paired(hashes: str, step: int) -> Column:
+    """Hashes of runs twice as long: each run of ``step`` words joined with the one right after it."""
+    count = F.size(hashes) - step
+    return F.when(
+        count > 0, F.zip_with(F.slice(hashes, 1, count), F.slice(hashes, step + 1, count), lambda a, b: F.xxhash64(a, b))
     )
+
+
+def with_repeated_places(rows: DataFrame) -> DataFrame:
+    """``rows`` (with __words) with __places, where their eight-word windows stand that occur twice or more.
+
+    Window hashes come from hashes of one, two and four words.  Only texts with
+    a repeated window are sorted.
+    """
+    rows = rows.withColumn("__windows", F.transform("__words", lambda w: F.xxhash64(w)))
+    for step in (1, 2, 4):
+        rows = rows.withColumn("__windows", paired("__windows", step))
     repeats = F.size(F.array_distinct("__windows")) < F.size("__windows")
     ordered = F.when(repeats, F.array_sort(F.transform("__windows", lambda h, i: F.struct(h.alias("hash"), i.alias("at")))))
 
     def twin(e: Column, step: Column) -> Column:
         return F.coalesce(F.get("__ordered", step)["hash"] == e["hash"], F.lit(False))
 
-    places = F.array_sort(
-        F.transform(F.filter("__ordered", lambda e, i: twin(e, i - 1) | twin(e, i + 1)), lambda e: e["at"])
-    )
-    return hashes, ordered, places
+    places = F.transform(F.filter("__ordered", lambda e, i: twin(e, i - 1) | twin(e, i + 1)), lambda e: e["at"])
+    return rows.withColumn("__ordered", ordered).withColumn("__places", F.array_sort(places)).drop("__windows", "__ordered")
 
 
-def covered_words(places: str, window: int = WINDOW) -> Column:
+def covered_words(places: str) -> Column:
     """Words inside the windows that begin at ``places``, an ascending array, each counted once."""
-    new = F.transform(places, lambda at, i: F.least(F.lit(window), F.coalesce(F.get(places, i + 1) - at, F.lit(window))))
+    new = F.transform(places, lambda at, i: F.least(F.lit(WINDOW), F.coalesce(F.get(places, i + 1) - at, F.lit(WINDOW))))
     return F.coalesce(F.aggregate(new, F.lit(0), lambda total, n: total + n), F.lit(0))
 
 
@@ -78,10 +97,11 @@ def with_histograms(docs: DataFrame) -> DataFrame:
     """``docs`` with __words, __classes (characters per class) and __common (uses of common words)."""
     text = F.coalesce("text", F.lit(""))
     lists = F.create_map(*[x for k, v in COMMON_WORDS.items() for x in (F.lit(k), F.array(*map(F.lit, v)))])
+    everywhere = sorted({word for words in COMMON_WORDS.values() for word in words})
     counts = [F.regexp_count(text, F.lit(pattern)) for pattern in CLASSES.values()]
     return (
-        docs.withColumn("__words", F.regexp_extract_all(text, F.lit(WORD), F.lit(0)))
-        .withColumn("__word_chars", F.length(F.array_join("__words", "")))
+        docs.withColumn("__words", words_of(text))
+        .withColumn("__word_chars", F.length(F.replace(spaced(text), F.lit(" "), F.lit(""))))
         .withColumn("__marked", F.array(*counts))
         .withColumn(
             "__classes",
@@ -94,10 +114,13 @@ def with_histograms(docs: DataFrame) -> DataFrame:
             ),
         )
         .withColumn("__list", F.when(F.col("lang").isNotNull(), lists[F.col("lang")]))
-        .withColumn("__hits", F.filter("__words", lambda w: F.array_contains("__list", w)))
+        .withColumn("__hits", F.filter("__words", lambda w: w.isin(everywhere)))
         .withColumn("__common", F.transform("__list", lambda c: F.size(F.filter("__hits", lambda w: w == c))))
-        .withColumn("__others", F.size("__words") - F.size("__hits"))
-        .withColumn("__common", F.concat(F.array("__others"), "__common"))
+        .withColumn(
+            "__common",
+            F.concat(F.array(F.size("__words") - F.aggregate("__common", F.lit(0), lambda a, b: a + b)), "__common"),
+        )
+        .drop("__hits", "__list")
     )
 
 
@@ -129,19 +152,15 @@ def language_references(docs: DataFrame) -> DataFrame:
 
 def judged(docs: DataFrame) -> DataFrame:
     """``docs`` with the counts, distances and verdicts of the rules as further columns, all named __*."""
-    hashes, ordered, places = repeated_words("__words")
     lines = F.filter(F.split(F.coalesce("text", F.lit("")), "\n"), lambda line: line.rlike(WORD))
     rows = (
-        with_histograms(docs)
+        with_repeated_places(with_histograms(docs))
         .withColumn("__n_words", F.size("__words"))
         .withColumn("__lines", lines)
-        .withColumn("__windows", hashes)
-        .withColumn("__ordered", ordered)
-        .withColumn("__places", places)
         .withColumn("__n_repeat_words", covered_words("__places"))
         .withColumn("__class_shares", shares("__classes"))
         .withColumn("__common_shares", shares("__common"))
-        .join(language_references(docs), F.col("lang").eqNullSafe(F.col("__lang")), "left")
+        .join(if_small(cut_lineage(language_references(docs))), F.col("lang").eqNullSafe(F.col("__lang")), "left")
         .withColumn("__class_distance", divergence("__class_shares", "__usual_classes"))
         .withColumn("__common_distance", divergence("__common_shares", "__usual_common"))
     )
