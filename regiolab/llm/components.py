@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 from regiolab.config import cut_lineage
 
 
+#: Edges per task; the graph shrinks to few tasks when it is small.
+EDGES_PER_TASK = 500_000
+
+
 def _star(edges: DataFrame, larger: bool) -> DataFrame:
     """Link every node's neighbours to the smallest of them and the node itself.
 
@@ -42,8 +46,9 @@ def components(edges: DataFrame) -> DataFrame:
         state = tuple(edges.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("a", "b"))).first())
         if state == before or state[0] == 0:
             break
-        before = state
-        edges = cut_lineage(_star(_star(edges, larger=True), larger=False))
+        before, tasks = state, 1 + state[0] // EDGES_PER_TASK
+        edges = _star(_star(edges.coalesce(tasks), larger=True), larger=False)
+        edges = cut_lineage(edges.coalesce(tasks))
     roots = edges.select(F.col("b").alias("node")).distinct()
     return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(
         roots.select("node", F.col("node").alias("component"))
