@@ -26,8 +26,8 @@ from regiolab.llm.rows import if_small
 
 WORD = r"[^\x20\x09-\x0D]+"
 SYMBOLS = r"[#*$%&|<>]"
-#: Character classes of the histogram; what matches none of these is a letter or space.
-CLASSES = {"symbols": SYMBOLS, "digits": r"[0-9]", "marks": r"[.,;:!?'\"()/_=+@{}\[\]\\^~`-]", "capitals": r"\p{Lu}"}
+#: The histogram of characters counts symbols, commas with full stops, spaces, and all others.
+CHARACTER_CLASSES = 4
 #: Very common words by language.
 COMMON_WORDS = {
     "en": ["the", "of", "and", "to", "a", "in", "is", "that", "for", "on", "are", "with"],
@@ -98,24 +98,27 @@ def with_histograms(docs: DataFrame) -> DataFrame:
     text = F.coalesce("text", F.lit(""))
     lists = F.create_map(*[x for k, v in COMMON_WORDS.items() for x in (F.lit(k), F.array(*map(F.lit, v)))])
     everywhere = sorted({word for words in COMMON_WORDS.values() for word in words})
-    counts = [F.regexp_count(text, F.lit(pattern)) for pattern in CLASSES.values()]
+    stops = F.length(text) - F.length(F.replace(F.replace(text, F.lit("."), F.lit("")), F.lit(","), F.lit("")))
     return (
         docs.withColumn("__words", words_of(text))
         .withColumn("__word_chars", F.length(F.replace(spaced(text), F.lit(" "), F.lit(""))))
-        .withColumn("__marked", F.array(*counts))
+        .withColumn("__symbols", F.regexp_count(text, F.lit(SYMBOLS)))
+        .withColumn("__stops", stops)
         .withColumn(
             "__classes",
-            F.concat(
-                F.array(
-                    F.greatest(F.lit(0), F.col("__word_chars") - F.aggregate("__marked", F.lit(0), lambda a, b: a + b)),
-                    F.length(text) - F.col("__word_chars"),
-                ),
-                F.col("__marked"),
+            F.array(
+                "__symbols",
+                "__stops",
+                F.length(text) - F.col("__word_chars"),
+                F.col("__word_chars") - F.col("__symbols") - F.col("__stops"),
             ),
         )
         .withColumn("__list", F.when(F.col("lang").isNotNull(), lists[F.col("lang")]))
         .withColumn("__hits", F.filter("__words", lambda w: w.isin(everywhere)))
-        .withColumn("__common", F.transform("__list", lambda c: F.size(F.filter("__hits", lambda w: w == c))))
+        .withColumn(
+            "__common",
+            F.transform("__list", lambda c: F.when(F.size("__hits") > 0, F.size(F.filter("__hits", lambda w: w == c))).otherwise(0)),
+        )
         .withColumn(
             "__common",
             F.concat(F.array(F.size("__words") - F.aggregate("__common", F.lit(0), lambda a, b: a + b)), "__common"),
@@ -142,9 +145,11 @@ def divergence(left: str, right: str) -> Column:
 
 def language_references(docs: DataFrame) -> DataFrame:
     """One row per language: the mean histograms of its documents, each document counting once."""
-    rows = with_histograms(docs.select("text", "lang")).where(F.size("__words") >= FEWEST_WORDS)
-    rows = rows.select("lang", shares("__classes").alias("classes"), shares("__common").alias("common"))
-    classes = F.array(*[F.avg(F.get("classes", F.lit(k))) for k in range(len(CLASSES) + 2)])
+    enough = F.size("__words") >= FEWEST_WORDS
+    rows = with_histograms(docs.select("text", "lang")).select(
+        "lang", F.when(enough, shares("__classes")).alias("classes"), F.when(enough, shares("__common")).alias("common")
+    )
+    classes = F.array(*[F.avg(F.get("classes", F.lit(k))) for k in range(CHARACTER_CLASSES)])
     longest = max(map(len, COMMON_WORDS.values())) + 1
     common = F.array_compact(F.array(*[F.avg(F.get("common", F.lit(k))) for k in range(longest)]))
     return rows.groupBy(F.col("lang").alias("__lang")).agg(classes.alias("__usual_classes"), common.alias("__usual_common"))
@@ -186,7 +191,7 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id",
         F.col("__n_words").cast("long").alias("n_words"),
         F.col("__word_chars").cast("long").alias("word_chars"),
-        F.get("__marked", F.lit(0)).cast("long").alias("n_symbols"),
+        F.col("__symbols").cast("long").alias("n_symbols"),
         (F.size("__lines") - F.size(F.array_distinct("__lines"))).cast("long").alias("n_dup_lines"),
         F.col("__n_repeat_words").cast("long").alias("n_repeat_words"),
         F.col("__failed").alias("base_failed"),
