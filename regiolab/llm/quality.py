@@ -180,8 +180,13 @@ def judged(docs: DataFrame) -> DataFrame:
 
 
 def drop_low_quality(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that pass every rule."""
-    return judged(docs).where("__kept").select(*(F.col(f"`{c}`") for c in docs.columns))
+    """The rows of ``docs`` that pass every rule.
+
+    The row number keeps the optimizer from moving the filter below the
+    columns it is made of, where it would repeat each of them many times over.
+    """
+    rows = judged(docs).withColumn("__number", F.monotonically_increasing_id())
+    return rows.where(F.col("__kept") & (F.col("__number") >= 0)).select(*(F.col(f"`{c}`") for c in docs.columns))
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
