@@ -293,14 +293,12 @@ def score_texts(docs: DataFrame, depth: int = DEPTH) -> DataFrame:
     word, known = F.col("kind") == WORD, F.col("value").isNotNull()
     never = -math.log10(tokens + kinds + 1)
     added = (
-        rest.groupBy("row", "kind", "key")
-        .count()
-        .join(values, ["kind", "key"], "left")
+        rest.join(values, ["kind", "key"], "left")
         .groupBy("row")
         .agg(
-            F.sum(F.when(word & known, F.col("count"))).alias("more_known"),
-            F.sum(F.when(word, F.coalesce("value", F.lit(never)) * F.col("count"))).alias("more_base"),
-            F.sum(F.when(~word, F.col("value") * F.col("count"))).alias("more_score"),
+            F.sum((word & known).cast("long")).alias("more_known"),
+            F.sum(F.when(word, F.coalesce("value", F.lit(never)))).alias("more_base"),
+            F.sum(F.when(~word, F.col("value"))).alias("more_score"),
         )
     )
     end = math.log10((trained + 1) / (tokens + kinds + 1))
