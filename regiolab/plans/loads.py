@@ -159,7 +159,7 @@ def register_type_replace(spark: SparkSession, data_dir: str, typeface: int = 1)
         result = current
     else:
         result = current.filter(F.col("typeface") != typeface).unionByName(replacement)
-    return TableStore(spark).write(result, "app_row_typed")
+    return TableStore(spark).write(result, "app_row")
 
 
 def register_credit_update(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from regiolab.operators import correlation as corr
 from regiolab.operators import timeseries as ts
 from regiolab.plans import inputs
+from regiolab.sources.store import TableStore
 
 
 def _panel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,15 +45,14 @@ def _legal_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def seasonal_adjust(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Multiplicative decomposition of each region's legal-entity headcount."""
-    components, _ = ts.seasonal_decompose(_legal_series(spark, data_dir))
-    return components
-
+    """Multiplicative decomposition of each region's legal-entity headcount.
 
-def seasonal_skips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Series that ``seasonal_adjust`` skips, with the reason."""
-    _, checks = ts.seasonal_decompose(_legal_series(spark, data_dir))
-    return checks.filter(F.col("skip_reason").isNotNull())
+    Series that cannot be decomposed are stored with their reason as the
+    ``seasonal_skips`` table.
+    """
+    components, checks = ts.seasonal_decompose(_legal_series(spark, data_dir))
+    TableStore(spark).write(checks.filter(F.col("skip_reason").isNotNull()), "seasonal_skips")
+    return components
 
 
 def stationarity_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ manifest, and the table of all pairs is kept in the store.
 from __future__ import annotations
 
 import json
+import time
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -91,7 +92,7 @@ def _run(spark: SparkSession, data_dir: str, task: str, models: list[str], scale
     best = order[0]
     rows[best][5] = True
     results = spark.createDataFrame([tuple(r) for r in rows], RUN_SCHEMA)
-    base = f"{store_dir(spark)}/models/{kind}/{run_id()}"
+    base = f"{store_dir(spark)}/models/{kind}/{int(time.time() * 1000):015d}-{run_id()}"
     win = fitted[best]
     _pipeline(win.frame, win.result.model).write().save(f"{base}/pipeline")
     manifest = {
