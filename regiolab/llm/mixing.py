@@ -151,10 +151,10 @@ def mix_documents(
     docs: DataFrame, weights: Sequence[float] = SOURCE_WEIGHTS, most: int = MOST_EPOCHS, seed: int = 11
 ) -> DataFrame:
     """The mixed corpus: the columns of ``docs``, each row as often as the mix takes it."""
-    rows = cut_lineage(weighed(docs, seed=seed).select("source", "mix_size", "mix_key", "mix_range"))
-    cuts = source_cuts(rows, weights, most)
-    taken = copies_taken(weighed(docs, seed=seed), cuts).where("mix_copies > 0")
-    return taken.withColumn("mix_copy", F.explode(F.sequence(F.lit(1), "mix_copies"))).select(*(F.col(f"`{c}`") for c in docs.columns))
+    whole = docs.select("doc_id", "text", "source", F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("mix_row"))
+    rows = cut_lineage(weighed(whole, seed=seed).select("source", "mix_size", "mix_key", "mix_range"))
+    taken = copies_taken(weighed(whole, seed=seed), source_cuts(rows, weights, most)).where("mix_copies > 0")
+    return taken.select("mix_row", F.explode(F.sequence(F.lit(1), "mix_copies"))).select("mix_row.*")
 
 
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:

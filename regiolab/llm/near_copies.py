@@ -38,7 +38,7 @@ from pyspark.sql import functions as F
 
 from regiolab.config import cut_lineage, read_input
 from regiolab.llm.components import components
-from regiolab.llm.rows import keep_rows, row_key
+from regiolab.llm.rows import if_small, keep_rows, row_key
 from regiolab.llm.words import mix, shingle_sets, text_pieces
 
 #: Keys held per task before they are handed on.
@@ -246,7 +246,7 @@ def _compare(percent: int):
 
 def verified_links(docs: DataFrame, groups: DataFrame, width: int, percent: int) -> DataFrame:
     """Edges (a, b) with the same components as all linking pairs; ``groups`` is (node, component) of candidates."""
-    found = docs.select("doc_id", "text").join(groups.withColumnRenamed("node", "doc_id"), "doc_id")
+    found = docs.select("doc_id", "text").join(if_small(groups.withColumnRenamed("node", "doc_id")), "doc_id")
     sets = found.select("doc_id", "component", "text").mapInArrow(
         _sets(width), "doc_id long, component long, n_shingles long, elements array<long>"
     )
@@ -299,7 +299,7 @@ def near_copies(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame
     ``percent`` per cent of their union; component_id is the smallest doc_id
     that links reach.
     """
-    candidates = components(candidate_links(docs, width, percent))
+    candidates = cut_lineage(components(candidate_links(docs, width, percent)))
     groups = components(verified_links(docs, candidates, width, percent))
     sizes = docs.select("doc_id", row_key().alias("row_key"), "text").mapInArrow(
         _sizes(width), "doc_id long, row_key long, n_shingles long"

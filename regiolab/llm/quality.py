@@ -185,8 +185,9 @@ def drop_low_quality(docs: DataFrame) -> DataFrame:
     The row number keeps the optimizer from moving the filter below the
     columns it is made of, where it would repeat each of them many times over.
     """
-    rows = judged(docs).withColumn("__number", F.monotonically_increasing_id())
-    return rows.where(F.col("__kept") & (F.col("__number") >= 0)).select(*(F.col(f"`{c}`") for c in docs.columns))
+    whole = docs.select("text", "lang", F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("__row"))
+    rows = judged(whole).withColumn("__number", F.monotonically_increasing_id())
+    return rows.where(F.col("__kept") & (F.col("__number") >= 0)).select("__row.*")
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
