@@ -3,10 +3,10 @@
 **Candidates.**  Two sets that link differ in few elements, a number that
 follows from their sizes.  Sizes fall into bands, and a linked pair lies in one
 band or in two adjacent ones.  For each band the space of shingle hashes is cut
-into more parts than a linked pair can have differing elements, so the two sets
-are equal in some part.  Equal parts give equal keys, and documents that share a
-key are candidates.  Documents that only share a passage differ elsewhere in
-every part and rarely meet.
+into parts, so many that the two sets are equal in some of them.  Equal parts
+give equal keys, and documents that share a key are candidates.  Where a linked
+pair has equal parts to spare, small parts give no keys: documents that only
+share a passage differ elsewhere in every larger part and rarely meet.
 
 **Tiles.**  Candidates that hang together are sorted by set size and cut into
 tiles of bounded total size, so a group of any number of near copies spreads
@@ -22,14 +22,15 @@ Null and empty texts have no shingles and no links.  Rows that repeat a doc_id
 count as one document for links; rows without doc_id have none, and a null
 component.
 
-Sets of under ten elements have many spare parts (16 at least), as a hash can leave
-parts empty; the chance that all equal parts of a linked pair are empty is below
-one in a million there and vanishes for larger sets.
+A linked pair goes unseen only where chance leaves it no equal part that holds
+elements: less than one pair in a million at the very threshold.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -47,6 +48,8 @@ BUFFERED_KEYS = 2_000_000
 TILE_ELEMENTS = 4_000_000
 DOCUMENT_ELEMENTS = 2_000
 SIGNATURE_BITS = 1024
+#: Equal parts that a linked pair is expected to have; e to the minus this bounds the chance of none.
+EXPECTED_PARTS = 20
 
 
 def size_bands(percent: int, up_to: int) -> list[int]:
@@ -57,6 +60,31 @@ def size_bands(percent: int, up_to: int) -> list[int]:
     return firsts
 
 
+def equal_parts(parts: int, same: float, differing: float, least: int) -> float:
+    """Expected number of parts without a differing element that hold ``least`` shared ones or more."""
+    mean = same / parts
+    fewer = sum(math.exp(-mean) * mean**k / math.factorial(k) for k in range(least))
+    return parts * math.exp(-differing / parts) * (1 - fewer)
+
+
+@cache
+def part_plan(first: int, last: int, percent: int) -> tuple[int, int]:
+    """How many parts to cut the hash space into for sets of ``first`` to ``last`` elements, and a part's least size.
+
+    One choice is always safe: more parts than a linked pair can have differing
+    elements, of any size, and many more for a handful of elements, which may
+    all fall into one part.  Others are safe where EXPECTED_PARTS equal parts
+    remain.  Of these the one that sets sharing a quarter of their elements
+    meet in least often is taken.
+    """
+    differing = last * (100 - percent) // percent
+    same = 2 * first * percent / (100 + percent)
+    plans = [(max(64 if last < 10 else 16, differing + 1 + differing // 16), 1)]
+    for parts in {int(plans[0][0] * 1.1**k) for k in range(-20, 5)} - {0}:
+        plans += [(parts, n) for n in range(1, 12) if equal_parts(parts, same, differing, n) >= EXPECTED_PARTS]
+    return min(plans, key=lambda plan: (equal_parts(plan[0], last / 4, last * 1.5, plan[1]), plan))
+
+
 def part_keys(elements: np.ndarray, percent: int, bands: list[int]) -> np.ndarray:
     """The keys of a sorted set, for pairs with a larger partner and with a smaller one."""
     own = int(np.searchsorted(bands, len(elements), side="right")) - 1
@@ -64,12 +92,12 @@ def part_keys(elements: np.ndarray, percent: int, bands: list[int]) -> np.ndarra
     for band in (own, own - 1):
         if band < 0:
             continue
-        differing = (bands[band + 1] - 1) * (100 - percent) // percent
-        parts = max(16, differing + 1 + differing // 16)
+        parts, least = part_plan(bands[band], bands[band + 1] - 1, percent)
         part = ((elements >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
         starts = np.flatnonzero(np.concatenate([[True], part[1:] != part[:-1]]))
         sums = np.add.reduceat(mix(elements), starts)
-        found.append(mix(sums + part[starts] * np.uint64(0x9E3779B97F4A7C15) + np.uint64(band)))
+        full = np.diff(starts, append=len(part)) >= least
+        found.append(mix(sums + part[starts] * np.uint64(0x9E3779B97F4A7C15) + np.uint64(band))[full])
     return np.concatenate(found)
 
 

@@ -192,3 +192,17 @@ def test_stages_take_empty_tables_and_clashing_columns(spark, docs):
 def test_registered_scale(spark):
     found = bpe.token_round_trip(spark, f"{os.environ['TEST_DATA_DIR'].rstrip('/')}/odd")
     assert found.where("n_tokens is null").count() == 0
+
+
+@pytest.mark.parametrize("percent", [80, 85])
+def test_sets_at_the_threshold_share_a_key(percent):
+    random, bands = np.random.default_rng(1), near_copies.size_bands(percent, 1 << 13)
+    for union in (5, 20, 75, 150, 250, 400, 1000, 5000):
+        same = -(-percent * union // 100)
+        for _ in range(50):
+            elements = random.integers(0, 2**64, union, dtype=np.uint64)
+            cut = int(random.integers(same, union + 1))
+            left = np.sort(elements[:cut])
+            right = np.sort(np.concatenate([elements[:same], elements[cut:]]))
+            keys = [near_copies.part_keys(s, percent, bands) for s in (left, right)]
+            assert len(np.intersect1d(*keys)) > 0
