@@ -23,6 +23,8 @@ from regiolab.plans.panels import FEATURES, split_binary, split_multiclass
 FOLDS = 5
 SEED = 42
 ROW_KEYS = ["date_reg", "region", "typeface"]
+#: Partitions of a training frame, the same on every cluster: samples and online updates follow row order.
+FRAME_PARTITIONS = 8
 
 
 @dataclass
@@ -62,6 +64,11 @@ def assembler(cols: list[str]) -> VectorAssembler:
     return VectorAssembler(inputCols=cols, outputCol="features", handleInvalid="keep")
 
 
+def in_fixed_order(df: DataFrame) -> DataFrame:
+    """``df`` dealt over FRAME_PARTITIONS by key and sorted there, however it was partitioned before."""
+    return df.repartition(FRAME_PARTITIONS, *ROW_KEYS).sortWithinPartitions(*ROW_KEYS)
+
+
 def training_frame(spark: SparkSession, data_dir: str, task: str, scaler: str | None = "standard",
                    base: DataFrame | None = None, binning: Binning | None = None) -> TrainingFrame:
     """Build, scale (fitted on train rows only) and cache a training frame.
@@ -83,6 +90,7 @@ def training_frame(spark: SparkSession, data_dir: str, task: str, scaler: str |
         scaler_model = scalers.FeatureScaler(inputCols=FEATURES, method=scaler).fit(data.filter(F.col("part") == "train"))
         data = scaler_model.transform(data)
         cols = scaler_model.outputCols()
-    data = cut_lineage(assembler(cols).transform(data)).cache()
+    data = in_fixed_order(assembler(cols).transform(data))
+    data = cut_lineage(data).cache()
     labels = sorted(r[0] for r in data.select("estimated").distinct().collect())
     return TrainingFrame(data=data, feature_cols=cols, task=task, scaler=scaler_model, binning=binning, labels=labels)

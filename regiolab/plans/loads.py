@@ -59,12 +59,16 @@ def inner_limits(spark: SparkSession, data_dir: str) -> DataFrame:
     return inner_limits_op(monthly_headcount(spark, data_dir))
 
 
-def activity_explode(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per accepted record and distinct top-level activity code."""
+def records_with_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accepted records of the newest release, one per ``doc_id``, with their ``activity_codes``."""
     docs = register_src.newest_release(inputs.read_input(spark, data_dir, "register_docs"))
     parsed = register_src.parse_records(register_src.spread_over_cores(docs.select("doc_id", "xml")), keep_codes=True)
-    accepted = parsed.filter(F.col("reason").isNull()).dropDuplicates(["doc_id"])
-    return accepted.select(
+    return parsed.filter(F.col("reason").isNull()).dropDuplicates(["doc_id"])
+
+
+def activity_explode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per accepted record and distinct top-level activity code."""
+    return records_with_codes(spark, data_dir).select(
         "doc_id",
         F.explode(register_src.top_level_codes(F.col("activity_codes"))).alias("okved"),
         "date_reg", "workers", "region", "typeface",

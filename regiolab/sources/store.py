@@ -63,6 +63,20 @@ class TableStore:
         writer.parquet(path)
         return self.spark.read.parquet(path)
 
+    def append(self, df: DataFrame, name: str) -> DataFrame:
+        """Add the rows of ``df`` to the current version of ``name``; the first append creates it.
+
+        Raises ``ValueError`` when columns or types differ from the stored ones.
+        """
+        path = self.current(name)
+        if path is None:
+            return self.write(df, name)
+        stored = self.spark.read.parquet(path).dtypes
+        if df.dtypes != stored:
+            raise ValueError(f"cannot append {df.dtypes} to {name}, which holds {stored}")
+        df.write.mode("append").parquet(path)
+        return self.spark.read.parquet(path)
+
     def write_if_empty(self, df: DataFrame, name: str) -> DataFrame:
         """Write ``df`` only when ``name`` is absent or has no rows.
 
