@@ -317,6 +317,9 @@ class AdaBoost(Estimator, HasFeaturesCol, HasLabelCol, HasPredictionCol, Default
                 miss = (F.col("_p") != F.col("label")).cast("double")
                 err = scored.agg((F.sum(F.col("_w") * miss) / F.sum("_w")).alias("e")).first().e
                 if err is None or err >= 1.0 - 1.0 / max(n_classes, 2):
+                    if not trees:
+                        trees.append(tree)
+                        alphas.append(1.0)
                     break
                 err = max(err, 1e-10)
                 alpha = math.log((1 - err) / err) + math.log(max(n_classes, 2) - 1)
@@ -473,15 +476,15 @@ def _grow(x: np.ndarray, rng, limit: int):
 
 
 def _path_lengths(x: np.ndarray, nodes) -> np.ndarray:
-    out = np.zeros(len(x))
-    for i, row in enumerate(x):
-        node, depth = 0, 0
-        while nodes[node][0] >= 0:
-            f, thr, left, right, _ = nodes[node]
-            node = left if row[f] < thr else right
-            depth += 1
-        out[i] = depth + _c(nodes[node][4])
-    return out
+    feature, threshold, left, right, size = (np.array(c) for c in zip(*nodes))
+    node, depth = np.zeros(len(x), int), np.zeros(len(x))
+    inner = np.flatnonzero(feature[node] >= 0)
+    while len(inner):
+        at = node[inner]
+        node[inner] = np.where(x[inner, feature[at]] < threshold[at], left[at], right[at])
+        depth[inner] += 1
+        inner = inner[feature[node[inner]] >= 0]
+    return depth + np.array([_c(n) for n in size])[node]
 
 
 class IsolationForest(Estimator, HasFeaturesCol, DefaultParamsReadable, DefaultParamsWritable):

@@ -45,14 +45,14 @@ def search_model(spark: SparkSession, data_dir: str, name: str, scaler: str | No
     return Fitted(name, frame, result)
 
 
-def model_predictions(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def model_predictions(spark: SparkSession, data_dir: str, name: str, scaler: str | None = DEFAULT_SCALER) -> DataFrame:
     """Test-row predictions of model ``name`` after its search."""
-    return search_model(spark, data_dir, name).predictions()
+    return search_model(spark, data_dir, name, scaler).predictions()
 
 
-def _job(name: str):
+def _job(name: str, scaler: str | None = DEFAULT_SCALER):
     def run(spark: SparkSession, data_dir: str) -> DataFrame:
-        return model_predictions(spark, data_dir, name)
+        return model_predictions(spark, data_dir, name, scaler)
 
     run.__name__ = name
     run.__doc__ = f"Test-row predictions of the searched ``{name}`` model."
@@ -79,7 +79,7 @@ gbt_regressor = _job("gbt_regressor")
 glm_poisson_tweedie = _job("glm_poisson_tweedie")
 bagging_regressor = _job("bagging_regressor")
 gaussian_nb = _job("gaussian_nb")
-discrete_nb = _job("discrete_nb")
+discrete_nb = _job("discrete_nb", scaler=None)  # its features count as present above 0, before any scaling
 perceptron_pa = _job("perceptron_pa")
 kernel_svc = _job("kernel_svc")
 adaboost_classifier = _job("adaboost_classifier")
