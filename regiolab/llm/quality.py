@@ -26,8 +26,9 @@ from regiolab.llm.rows import if_small
 
 WORD = r"[^\x20\x09-\x0D]+"
 SYMBOLS = r"[#*$%&|<>]"
-#: The histogram of characters counts symbols, commas with full stops, spaces, and all others.
-CHARACTER_CLASSES = 4
+SPACES = r"[\x20\x09-\x0D]"
+#: Character classes of the histogram; what matches none of these is a letter without capitals.
+CLASSES = {"spaces": SPACES, "symbols": SYMBOLS, "digits": r"[0-9]", "marks": r"[.,;:!?'\"()/_=+@{}\[\]\\^~`-]", "capitals": r"\p{Lu}"}
 #: Very common words by language.
 COMMON_WORDS = {
     "en": ["the", "of", "and", "to", "a", "in", "is", "that", "for", "on", "are", "with"],
@@ -98,20 +99,15 @@ def with_histograms(docs: DataFrame) -> DataFrame:
     text = F.coalesce("text", F.lit(""))
     lists = F.create_map(*[x for k, v in COMMON_WORDS.items() for x in (F.lit(k), F.array(*map(F.lit, v)))])
     everywhere = sorted({word for words in COMMON_WORDS.values() for word in words})
-    stops = F.length(text) - F.length(F.replace(F.replace(text, F.lit("."), F.lit("")), F.lit(","), F.lit("")))
+    counts = [F.regexp_count(text, F.lit(pattern)) for pattern in CLASSES.values()]
     return (
         docs.withColumn("__words", words_of(text))
-        .withColumn("__word_chars", F.length(F.replace(spaced(text), F.lit(" "), F.lit(""))))
-        .withColumn("__symbols", F.regexp_count(text, F.lit(SYMBOLS)))
-        .withColumn("__stops", stops)
+        .withColumn("__counts", F.array(*counts))
+        .withColumn("__word_chars", F.length(text) - F.get("__counts", F.lit(0)))
+        .withColumn("__symbols", F.get("__counts", F.lit(1)))
         .withColumn(
             "__classes",
-            F.array(
-                "__symbols",
-                "__stops",
-                F.length(text) - F.col("__word_chars"),
-                F.col("__word_chars") - F.col("__symbols") - F.col("__stops"),
-            ),
+            F.concat(F.array(F.length(text) - F.aggregate("__counts", F.lit(0), lambda a, b: a + b)), "__counts"),
         )
         .withColumn("__list", F.when(F.col("lang").isNotNull(), lists[F.col("lang")]))
         .withColumn("__hits", F.filter("__words", lambda w: w.isin(everywhere)))
@@ -123,7 +119,7 @@ def with_histograms(docs: DataFrame) -> DataFrame:
             "__common",
             F.concat(F.array(F.size("__words") - F.aggregate("__common", F.lit(0), lambda a, b: a + b)), "__common"),
         )
-        .drop("__hits", "__list")
+        .drop("__counts", "__hits", "__list")
     )
 
 
@@ -149,7 +145,7 @@ def language_references(docs: DataFrame) -> DataFrame:
     rows = with_histograms(docs.select("text", "lang")).select(
         "lang", F.when(enough, shares("__classes")).alias("classes"), F.when(enough, shares("__common")).alias("common")
     )
-    classes = F.array(*[F.avg(F.get("classes", F.lit(k))) for k in range(CHARACTER_CLASSES)])
+    classes = F.array(*[F.avg(F.get("classes", F.lit(k))) for k in range(len(CLASSES) + 1)])
     longest = max(map(len, COMMON_WORDS.values())) + 1
     common = F.array_compact(F.array(*[F.avg(F.get("common", F.lit(k))) for k in range(longest)]))
     return rows.groupBy(F.col("lang").alias("__lang")).agg(classes.alias("__usual_classes"), common.alias("__usual_common"))

@@ -135,6 +135,35 @@ def test_repeated_words(docs, texts):
         assert not r[3] or len(words) >= 20
 
 
+@pytest.fixture(scope="module")
+def prose() -> list[str]:
+    """Invented English prose, about a quarter of it common words."""
+    rng = random.Random(11)
+    other = ["".join(rng.choices("abdeilnorst", k=rng.randint(3, 9))) for _ in range(900)]
+
+    def sentence() -> str:
+        words = [rng.choice(quality.COMMON_WORDS["en"] if rng.random() < 0.25 else other) for _ in range(12)]
+        return " ".join(words).capitalize() + "."
+
+    return [" ".join(sentence() for _ in range(25)) for _ in range(40)]
+
+
+def kept_beside(spark, prose: list[str], *others: str) -> list[bool]:
+    """Whether the quality rules keep each of ``others`` in a collection of ``prose``; all prose is kept."""
+    rows = spark.createDataFrame([(i, t, "en") for i, t in enumerate([*prose, *others])], "doc_id long, text string, lang string")
+    kept = {r[0]: r[1] for r in quality.judged(rows).select("doc_id", "__kept").collect()}
+    assert all(kept[i] for i in range(len(prose)))
+    return [kept[len(prose) + i] for i in range(len(others))]
+
+
+def test_capitals_and_tables_of_digits_are_rejected(spark, prose):
+    # Both texts are made up as junk, and too short for the rule of common words.
+    rng = random.Random(3)
+    capitals = " ".join("".join(rng.choices("ADEINORST", k=6)) + "!!" for _ in range(80))
+    digits = "\n".join(" ".join(str(rng.randrange(10**6)) for _ in range(8)) for _ in range(10))
+    assert kept_beside(spark, prose, capitals, digits) == [False, False]
+
+
 def test_context_tree_weighting_of_a_short_text():
     # Two contexts deep, the mixture over the whole tree by its definition.
     data = np.frombuffer(b"abababba" * 3, np.uint8)
