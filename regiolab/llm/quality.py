@@ -4,8 +4,9 @@ Two histograms describe a document: its characters by class, and how often it
 uses the most common words of its language.  Each is compared with the mean
 histogram of all documents of that language by Jensen-Shannon distance (0 for
 equal ones, 1 for disjoint ones).  Tables of symbols, lists without any
-function words and texts in another language lie far from it.  Short texts are
-not judged by histogram, because a few words say little about a distribution.
+function words and texts in another language lie far from it.  Languages that
+share common words, such as French and Spanish, are not always told apart.  Short
+texts are not judged by histogram, because a few words say little about a distribution.
 
 Everything is an expression over DataFrame columns.  The references are one row
 per language.
@@ -43,10 +44,13 @@ MOST_REPEATED_PERCENT = 30
 FEWEST_WORDS = 20
 #: Texts of fewer words are not judged by histogram.
 FEWEST_WORDS_FOR_CLASSES = 50
-FEWEST_WORDS_FOR_COMMON = 200
-#: Largest Jensen-Shannon distances that pass.
+FEWEST_WORDS_FOR_COMMON = 100
+#: Nor by common words where its language would lead one to expect fewer of them than this.
+FEWEST_COMMON_EXPECTED = 10
+#: Largest Jensen-Shannon distance of character classes that passes.
 FARTHEST_CLASSES = 0.3
-FARTHEST_COMMON = 0.6
+#: The same for common words, as a share of the distance of a text without any.
+FARTHEST_COMMON = 0.8
 
 
 def words_of(text: Column) -> Column:
@@ -164,12 +168,19 @@ def judged(docs: DataFrame) -> DataFrame:
         .join(if_small(cut_lineage(language_references(docs))), F.col("lang").eqNullSafe(F.col("__lang")), "left")
         .withColumn("__class_distance", divergence("__class_shares", "__usual_classes"))
         .withColumn("__common_distance", divergence("__common_shares", "__usual_common"))
+        .withColumn("__without_common", F.transform("__usual_common", lambda _, i: F.when(i == 0, 1.0).otherwise(0.0)))
+        .withColumn("__farthest_common", FARTHEST_COMMON * divergence("__without_common", "__usual_common"))
     )
     failed = (F.col("__n_words") < FEWEST_WORDS) | (
         100 * F.col("__n_repeat_words") > MOST_REPEATED_PERCENT * F.col("__n_words")
     )
     far = (F.col("__n_words") >= FEWEST_WORDS_FOR_CLASSES) & (F.col("__class_distance") > FARTHEST_CLASSES)
-    rare = (F.col("__n_words") >= FEWEST_WORDS_FOR_COMMON) & (F.col("__common_distance") > FARTHEST_COMMON)
+    expected = F.col("__n_words") * (1 - F.get("__usual_common", F.lit(0)))
+    rare = (
+        (F.col("__n_words") >= FEWEST_WORDS_FOR_COMMON)
+        & (expected >= FEWEST_COMMON_EXPECTED)
+        & (F.col("__common_distance") > F.col("__farthest_common"))
+    )
     return rows.withColumn("__failed", failed).withColumn(
         "__kept", ~failed & ~F.coalesce(far, F.lit(False)) & ~F.coalesce(rare, F.lit(False))
     )

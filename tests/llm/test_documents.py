@@ -164,6 +164,14 @@ def test_capitals_and_tables_of_digits_are_rejected(spark, prose):
     assert kept_beside(spark, prose, capitals, digits) == [False, False]
 
 
+def test_word_lists_and_other_languages_are_rejected(spark, prose):
+    # Made up: a list without common words, and text in German labelled as English.
+    rng = random.Random(4)
+    listed = ["".join(rng.choices("abdeilnorst", k=rng.randint(5, 9))) for _ in range(250)]
+    german = [rng.choice(quality.COMMON_WORDS["de"][:3]) if rng.random() < 0.25 else w for w in listed]
+    assert kept_beside(spark, prose, ". ".join(listed), ". ".join(german)) == [False, False]
+
+
 def test_context_tree_weighting_of_a_short_text():
     # Two contexts deep, the mixture over the whole tree by its definition.
     data = np.frombuffer(b"abababba" * 3, np.uint8)
