@@ -9,8 +9,9 @@ what followed it.  The code length of a text is minus the sum of
 the base-2 logarithms.
 
 Training counts byte strings of DEPTH + 1 in every task and adds them up by key.
-The tree below each most recent byte is weighted in a group of its own, and the
-root joins them from at most 256 x 255 numbers.  Strings that only occur in
+The tree below each two most recent bytes is weighted in a group of its own.  A
+summary of each goes to a small group per most recent byte, and the root joins
+those from at most 256 x 255 numbers.  Strings that only occur in
 texts held out of training take part with count 0, so every string has a value.
 
 Scoring needs a value for every byte string and for every word.  The most
@@ -35,7 +36,7 @@ from regiolab.config import cut_lineage, read_input
 from regiolab.llm.lookup import FrequentKeys, most_frequent
 from regiolab.llm.words import Texts, lower, text_pieces, word_hashes
 
-#: Bytes of context, at most 6.
+#: Bytes of context, from 2 to 6.
 DEPTH = 4
 #: Slots of the tables sent to tasks (powers of two), each filled to a quarter at most.
 STRING_SLOTS = 22
@@ -130,88 +131,129 @@ def block_log(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
     return _log_gamma(zeros + 0.5) + _log_gamma(ones + 0.5) - _log_gamma(zeros + ones + 1.0) - math.log(math.pi)
 
 
-def weigh_tree(keys: np.ndarray, counts: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Weight the contexts of 1 to ``depth`` bytes that share their most recent byte.
+def weigh_tree(keys: np.ndarray, counts: np.ndarray, depth: int, shortest: int = 1) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Weight the contexts of ``shortest`` to ``depth`` bytes that share their ``shortest`` most recent bytes.
 
     Returns, for each key and each of the eight decisions of its byte, the
-    mixed probability; and for each decision of the byte (1 to 255, a leading 1 and the
+    mixed probability; for each decision of the byte (1 to 255, a leading 1 and the
     bits decided) the logarithm of the weighted probability of all that
-    followed the most recent byte.
+    followed the shared bytes; and how often each byte followed them.
     """
     byte = (keys & np.uint64(255)).astype(np.int64)
     mixed = np.empty((len(keys), 8))
     total = np.zeros(256)
-    for level in range(8):
-        bit = (byte >> (7 - level)) & 1
-        node = (256 | byte) >> (8 - level)
-        below = None
-        for length in range(depth, 0, -1):
-            place = (keys >> np.uint64(8 * (depth - length) + 8)) * np.uint64(256) + node.astype(np.uint64)
-            places, where = np.unique(place, return_inverse=True)
-            ones = np.bincount(where, counts * bit, len(places))
-            zeros = np.bincount(where, counts * (1 - bit), len(places))
+    below: list[tuple[np.ndarray, np.ndarray]] = []
+    for length in range(depth, shortest - 1, -1):
+        context = keys >> np.uint64(8 * (depth - length) + 8)
+        rows, where = np.unique(context << np.uint64(8) | keys & np.uint64(255), return_inverse=True)
+        rows, amounts = rows.astype(np.int64), np.bincount(where, counts, len(rows))
+        here = []
+        for level in range(8):
+            # A context and the bits decided so far; rows in order keep equal ones together.
+            place = rows >> (8 - level)
+            new = np.concatenate([[True], place[1:] != place[:-1]])
+            places, number = place[new], np.cumsum(new) - 1
+            bit = (rows >> (7 - level)) & 1
+            ones = np.bincount(number, amounts * bit, len(places))
+            zeros = np.bincount(number, amounts * (1 - bit), len(places))
             own = block_log(zeros, ones)
-            chance = (np.where(bit == 1, ones[where], zeros[where]) + 0.5) / (zeros[where] + ones[where] + 1)
-            if below is None:
-                weighted, mixed[:, level] = own, chance
+            chance = (np.where(bit == 1, ones[number], zeros[number]) + 0.5) / (zeros[number] + ones[number] + 1)
+            if not below:
+                weighted, mixed[:, level] = own, chance[where]
             else:
-                child_places, child_logs = below
-                parent = (child_places >> np.uint64(16)) * np.uint64(256) + (child_places & np.uint64(255))
+                child_places, child_logs = below[level]
+                parent = (child_places >> (8 + level) << level) | (child_places & ((1 << level) - 1))
                 children = np.bincount(np.searchsorted(places, parent), child_logs, len(places))
                 weighted = np.logaddexp(own, children) - math.log(2)
-                share = np.exp(own - math.log(2) - weighted)[where]
-                mixed[:, level] = share * chance + (1 - share) * mixed[:, level]
-            below = places, weighted
-        places, weighted = below
-        total[(places & np.uint64(255)).astype(np.int64)] += weighted
+                share = np.exp(own - math.log(2) - weighted)[number]
+                mixed[:, level] = (share * chance)[where] + (1 - share)[where] * mixed[:, level]
+            here.append((places, weighted))
+        below = here
+    for level, (places, weighted) in enumerate(below):
+        total[(1 << level) | (places & ((1 << level) - 1))] += weighted
     return mixed, total, np.bincount(byte, counts, 256)
 
 
 def _weigh(depth: int):
+    """Map the keys of two most recent bytes to their probabilities, and one row of sums with key -1."""
+
     def run(table: pa.Table) -> pa.Table:
         keys = table["key"].to_numpy().view(np.uint64)
-        mixed, total, following = weigh_tree(keys, table["count"].to_numpy(), depth)
-        chances = pa.FixedSizeListArray.from_arrays(pa.array(mixed.ravel()), 8).cast(pa.list_(pa.float64()))
-        rows = pa.table({"key": table["key"], "count": table["count"], "numbers": chances})
-        summary = pa.table({"key": pa.array([-1]), "count": pa.array([0]), "numbers": pa.array([[*total, *following]], pa.list_(pa.float64()))})
+        mixed, total, following = weigh_tree(keys, table["count"].to_numpy(), depth, 2)
+        recent = int(keys[0] >> np.uint64(8 * depth))
+        chances = pa.FixedSizeListArray.from_arrays(pa.array(mixed.ravel().astype(np.float32)), 8).cast(pa.list_(pa.float32()))
+        sums = pa.list_(pa.float64())
+        rows = pa.table({"key": table["key"], "count": table["count"], "chances": chances, "sums": pa.nulls(len(keys), sums)})
+        summary = pa.table(
+            {
+                "key": pa.array([-1]),
+                "count": pa.array([recent]),
+                "chances": pa.nulls(1, pa.list_(pa.float32())),
+                "sums": pa.array([[*total, *following]], sums),
+            }
+        )
         return pa.concat_tables([rows, summary])
 
     return run
 
 
-def root_mixture(summaries: list[list[float]]) -> tuple[np.ndarray, np.ndarray]:
-    """The root's share and its probability of a one, for each decision 1 to 255 of a byte."""
-    sums = np.array(summaries).reshape(-1, 512)
+def join_trees(summaries: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Weight a context against its longer ones, given a row of sums (see ``weigh_tree``) for each of these.
+
+    Returns the context's own share and its probability of a one, for each
+    decision 1 to 255 of a byte, and its own two halves of a row of sums.
+    """
+    sums = np.reshape(summaries, (-1, 512))
     children, counts = sums[:, :256].sum(axis=0), sums[:, 256:].sum(axis=0)
     zeros, ones = np.zeros(256), np.zeros(256)
     for byte in range(256):
         for level in range(8):
             (ones if byte >> (7 - level) & 1 else zeros)[(256 | byte) >> (8 - level)] += counts[byte]
     own = block_log(zeros, ones)
-    return np.exp(own - np.logaddexp(own, children)), (ones + 0.5) / (zeros + ones + 1)
+    both = np.logaddexp(own, children)
+    return np.exp(own - both), (ones + 0.5) / (zeros + ones + 1), both - math.log(2), counts
+
+
+def root_mixture(summaries: list[list[float]]) -> tuple[np.ndarray, np.ndarray]:
+    """The root's share and its probability of a one, for each decision 1 to 255 of a byte."""
+    return join_trees(np.array(summaries))[:2]
+
+
+def _join(table: pa.Table) -> pa.Table:
+    """Join the summaries of one most recent byte."""
+    joined = join_trees(table["sums"].combine_chunks().flatten().to_numpy())
+    return pa.table({"recent": table["recent"][:1], "numbers": pa.array([np.concatenate(joined)], pa.list_(pa.float64()))})
 
 
 def string_values(counts: DataFrame, depth: int = DEPTH) -> DataFrame:
     """(key, count, value): the base-10 logarithm of the probability of each string's last byte."""
     weighed = cut_lineage(
-        counts.groupBy(F.shiftrightunsigned("key", 8 * depth).alias("recent")).applyInArrow(
-            _weigh(depth), "key long, count long, numbers array<double>"
+        counts.groupBy(F.shiftrightunsigned("key", 8 * (depth - 1)).alias("recent")).applyInArrow(
+            _weigh(depth), "key long, count long, chances array<float>, sums array<double>"
         )
     )
-    share, one = root_mixture([r["numbers"] for r in weighed.where("key = -1").select("numbers").collect()])
+    summaries = weighed.where("key = -1").select(F.col("count").alias("recent"), "sums")
+    joined = summaries.groupBy("recent").applyInArrow(_join, "recent long, numbers array<double>").collect()
+    recent_share, recent_one = np.zeros((256, 256)), np.zeros((256, 256))
+    for r in joined:
+        recent_share[r["recent"]], recent_one[r["recent"]] = np.reshape(r["numbers"], (4, 256))[:2]
+    share, one = root_mixture([r["numbers"][512:] for r in joined])
 
     def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            byte = batch["key"].to_numpy() & 255
-            mixed = batch["numbers"].flatten().to_numpy().reshape(-1, 8)
+            keys = batch["key"].to_numpy()
+            byte, recent = keys & 255, keys >> (8 * depth)
+            mixed = batch["chances"].flatten().to_numpy().reshape(-1, 8).astype(np.float64)
             value = np.zeros(len(byte))
             for level in range(8):
                 node, bit = (256 | byte) >> (8 - level), byte >> (7 - level) & 1
-                root = np.where(bit == 1, one[node], 1 - one[node])
-                value += np.log10(share[node] * root + (1 - share[node]) * mixed[:, level])
+                chance = mixed[:, level]
+                for own, ones in ((recent_share[recent, node], recent_one[recent, node]), (share[node], one[node])):
+                    chance = own * np.where(bit == 1, ones, 1 - ones) + (1 - own) * chance
+                value += np.log10(chance)
             yield pa.RecordBatch.from_arrays([batch["key"], batch["count"], pa.array(value)], names=["key", "count", "value"])
 
-    return weighed.where("key >= 0").mapInArrow(finish, "key long, count long, value double")
+    return weighed.where("key >= 0").select("key", "count", "chances").mapInArrow(finish, "key long, count long, value double")
 
 
 def _score(tables, depth: int):

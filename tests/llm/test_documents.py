@@ -187,6 +187,26 @@ def test_context_tree_weighting_of_a_short_text():
     assert byte_model.block_log(np.array([1.0]), np.array([1.0]))[0] == pytest.approx(np.log(1 / 8))
 
 
+def test_trees_of_two_recent_bytes_join_to_the_whole_tree(spark):
+    data = np.frombuffer(b"the cat sat on the mat, that cat " * 9 + b"a hat", np.uint8)
+    keys, _ = byte_model.byte_strings(byte_model.Texts(data, np.array([0, len(data)])), 3)
+    keys, counts = np.unique(keys, return_counts=True)
+    recent, chances, sums = keys >> np.uint64(24), np.empty((len(keys), 8)), []
+    for r in np.unique(recent):
+        chances[recent == r], total, following = byte_model.weigh_tree(keys[recent == r], counts[recent == r], 3)
+        sums.append([*total, *following])
+    share, one = byte_model.root_mixture(sums)
+    table = spark.createDataFrame([(int(k), int(c)) for k, c in zip(keys, counts)], "key long, count long")
+    found = {r["key"]: r["value"] for r in byte_model.string_values(table, 3).collect()}
+    assert len(found) == len(keys)
+    for key, mixed in zip(keys.tolist(), chances):
+        value = 0.0
+        for level in range(8):
+            node, bit = (256 | key & 255) >> (8 - level), key >> (7 - level) & 1
+            value += np.log10(share[node] * (one[node] if bit else 1 - one[node]) + (1 - share[node]) * mixed[level])
+        assert found[key] == pytest.approx(value, abs=1e-5)
+
+
 def test_byte_model_prefers_what_it_has_seen(spark):
     rows = [(i, "the cat sat on the mat " * 5, False) for i in range(20)] + [(50, "the cat sat", True), (51, "xqz jkv wpy", True), (52, None, True)]
     found = {r.doc_id: r for r in byte_model.score_texts(spark.createDataFrame(rows, "doc_id long, text string, held_out boolean")).collect()}
