@@ -37,7 +37,7 @@ from regiolab.llm.lookup import FrequentKeys, most_frequent
 from regiolab.llm.words import Texts, lower, text_pieces, word_hashes
 
 #: Bytes of context, from 2 to 6.
-DEPTH = 4
+DEPTH = 6
 #: Slots of the tables sent to tasks (powers of two), each filled to a quarter at most.
 STRING_SLOTS = 22
 WORD_SLOTS = 20
@@ -174,25 +174,31 @@ def weigh_tree(keys: np.ndarray, counts: np.ndarray, depth: int, shortest: int =
     return mixed, total, np.bincount(byte, counts, 256)
 
 
+def packed(rows: np.ndarray) -> pa.Array:
+    """Each row of a matrix as its bytes, which Spark stores in less space than an array."""
+    offsets = np.arange(len(rows) + 1, dtype=np.int32) * np.int32(rows.shape[1] * rows.itemsize)
+    return pa.Array.from_buffers(pa.binary(), len(rows), [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(rows))])
+
+
+def unpacked(column: pa.Array, kind: type, width: int) -> np.ndarray:
+    """The matrix that ``packed`` was given."""
+    _, offsets, data = column.buffers()
+    if not len(column):
+        return np.empty((0, width), kind)
+    first = int(np.frombuffer(offsets, np.int32)[column.offset])
+    return np.frombuffer(data, kind, len(column) * width, first).reshape(-1, width)
+
+
 def _weigh(depth: int):
-    """Map the keys of two most recent bytes to their probabilities, and one row of sums with key -1."""
+    """Map the keys of two most recent bytes to their probabilities, and one row of sums with key -1 - the most recent byte."""
 
     def run(table: pa.Table) -> pa.Table:
         keys = table["key"].to_numpy().view(np.uint64)
         mixed, total, following = weigh_tree(keys, table["count"].to_numpy(), depth, 2)
         recent = int(keys[0] >> np.uint64(8 * depth))
-        chances = pa.FixedSizeListArray.from_arrays(pa.array(mixed.ravel().astype(np.float32)), 8).cast(pa.list_(pa.float32()))
-        sums = pa.list_(pa.float64())
-        rows = pa.table({"key": table["key"], "count": table["count"], "chances": chances, "sums": pa.nulls(len(keys), sums)})
-        summary = pa.table(
-            {
-                "key": pa.array([-1]),
-                "count": pa.array([recent]),
-                "chances": pa.nulls(1, pa.list_(pa.float32())),
-                "sums": pa.array([[*total, *following]], sums),
-            }
-        )
-        return pa.concat_tables([rows, summary])
+        rows = pa.table({"key": table["key"], "count": table["count"], "numbers": packed(mixed.astype(np.float32))})
+        sums = packed(np.concatenate([total, following])[None, :])
+        return pa.concat_tables([rows, pa.table({"key": pa.array([-1 - recent]), "count": pa.array([0]), "numbers": sums})])
 
     return run
 
@@ -221,7 +227,7 @@ def root_mixture(summaries: list[list[float]]) -> tuple[np.ndarray, np.ndarray]:
 
 def _join(table: pa.Table) -> pa.Table:
     """Join the summaries of one most recent byte."""
-    joined = join_trees(table["sums"].combine_chunks().flatten().to_numpy())
+    joined = join_trees(np.concatenate([unpacked(c, np.float64, 512) for c in table["numbers"].chunks]))
     return pa.table({"recent": table["recent"][:1], "numbers": pa.array([np.concatenate(joined)], pa.list_(pa.float64()))})
 
 
@@ -229,10 +235,10 @@ def string_values(counts: DataFrame, depth: int = DEPTH) -> DataFrame:
     """(key, count, value): the base-10 logarithm of the probability of each string's last byte."""
     weighed = cut_lineage(
         counts.groupBy(F.shiftrightunsigned("key", 8 * (depth - 1)).alias("recent")).applyInArrow(
-            _weigh(depth), "key long, count long, chances array<float>, sums array<double>"
+            _weigh(depth), "key long, count long, numbers binary"
         )
     )
-    summaries = weighed.where("key = -1").select(F.col("count").alias("recent"), "sums")
+    summaries = weighed.where("key < 0").select((-1 - F.col("key")).alias("recent"), "numbers")
     joined = summaries.groupBy("recent").applyInArrow(_join, "recent long, numbers array<double>").collect()
     recent_share, recent_one = np.zeros((256, 256)), np.zeros((256, 256))
     for r in joined:
@@ -243,7 +249,7 @@ def string_values(counts: DataFrame, depth: int = DEPTH) -> DataFrame:
         for batch in batches:
             keys = batch["key"].to_numpy()
             byte, recent = keys & 255, keys >> (8 * depth)
-            mixed = batch["chances"].flatten().to_numpy().reshape(-1, 8).astype(np.float64)
+            mixed = unpacked(batch["numbers"], np.float32, 8).astype(np.float64)
             value = np.zeros(len(byte))
             for level in range(8):
                 node, bit = (256 | byte) >> (8 - level), byte >> (7 - level) & 1
@@ -253,7 +259,7 @@ def string_values(counts: DataFrame, depth: int = DEPTH) -> DataFrame:
                 value += np.log10(chance)
             yield pa.RecordBatch.from_arrays([batch["key"], batch["count"], pa.array(value)], names=["key", "count", "value"])
 
-    return weighed.where("key >= 0").select("key", "count", "chances").mapInArrow(finish, "key long, count long, value double")
+    return weighed.where("key >= 0").mapInArrow(finish, "key long, count long, value double")
 
 
 def _score(tables, depth: int):
@@ -312,7 +318,7 @@ def score_texts(docs: DataFrame, depth: int = DEPTH) -> DataFrame:
     tokens, kinds = in_words + trained, distinct + (trained > 0)
     share = F.log10((F.col("count") + 1) / F.lit(float(tokens + kinds + 1)))
     words = words.withColumn("value", share)
-    strings = cut_lineage(string_values(counts.where(F.col("kind") == STRING).select("key", "count"), depth))
+    strings = string_values(counts.where(F.col("kind") == STRING).select("key", "count"), depth)
 
     def frequent(table: DataFrame, slots: int) -> FrequentKeys:
         rows = most_frequent(table, 1 << (slots - 2)).select("key", "value").toArrow()

@@ -207,6 +207,13 @@ def test_trees_of_two_recent_bytes_join_to_the_whole_tree(spark):
         assert found[key] == pytest.approx(value, abs=1e-5)
 
 
+def test_byte_model_learns_from_six_bytes_back(spark):
+    # What follows "12345" depends on the letter before it.
+    rows = [(i, "p12345q r12345s " * 20, False) for i in range(10)] + [(50, "p12345q", True), (51, "p12345s", True)]
+    found = {r.doc_id: r for r in byte_model.score_texts(spark.createDataFrame(rows, "doc_id long, text string, held_out boolean")).collect()}
+    assert found[50].score > found[51].score + 1
+
+
 def test_byte_model_prefers_what_it_has_seen(spark):
     rows = [(i, "the cat sat on the mat " * 5, False) for i in range(20)] + [(50, "the cat sat", True), (51, "xqz jkv wpy", True), (52, None, True)]
     found = {r.doc_id: r for r in byte_model.score_texts(spark.createDataFrame(rows, "doc_id long, text string, held_out boolean")).collect()}
