@@ -1,4 +1,4 @@
-"""Look up values of 64-bit keys inside tasks: frequent keys from a table of bounded size."""
+"""Look up values of 64-bit keys inside tasks: a few keys exactly, or frequent keys from a table of bounded size."""
 
 from __future__ import annotations
 
@@ -33,6 +33,20 @@ class FrequentKeys:
         return values, missing
 
 
+class FewKeys:
+    """Every one of a few thousand distinct keys, looked up for whole arrays at once."""
+
+    def __init__(self, keys: np.ndarray, values: np.ndarray):
+        order = np.argsort(keys)
+        self.keys, self.values = keys[order], values[order]
+
+    def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Values of ``keys``, 0 where missing, and which ones are missing."""
+        at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+        missing = self.keys[at] != keys
+        return np.where(missing, 0, self.values[at]), missing
+
+
 def most_frequent(table: DataFrame, most: int) -> DataFrame:
     """Rows of ``table`` (with column ``count``) of the highest counts, at most ``most`` of them.
 

@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regiolab.config import cut_lineage, read_input
-from regiolab.llm.lookup import FrequentKeys
+from regiolab.llm.lookup import FewKeys
 from regiolab.llm.words import PUNCTUATION, Texts, lower, mix, span_hasher, spans, text_pieces
 
 #: Labelled documents to learn from, features to keep and windows to fit, at most.
@@ -40,8 +40,6 @@ MOST_WINDOWS = 40_000
 BEGINNINGS = (4, 5, 6, 7)
 #: Words before and after a featured one in a training window.
 REACH = 2
-#: Slots of the feature table, as a power of two.
-SLOTS = 18
 
 
 def word_features(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -105,7 +103,7 @@ def choose_features(labelled: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return np.array([r["key"] for r in chosen], np.int64).view(np.uint64), np.array([r["strength"] for r in chosen])
 
 
-def _featured(table: FrequentKeys, texts: Texts):
+def _featured(table: FewKeys, texts: Texts):
     """Words with a feature: their numbers, feature numbers (-1 for none), and all words' starts, ends, firsts."""
     keys, starts, ends, first = word_features(texts)
     values, missing = table.find(keys)
@@ -113,7 +111,7 @@ def _featured(table: FrequentKeys, texts: Texts):
     return hits, np.where(missing[:, hits], -1, values[:, hits]).astype(np.int64).T, starts, ends, first
 
 
-def _windows(table: FrequentKeys, strengths: np.ndarray):
+def _windows(table: FewKeys, strengths: np.ndarray):
     """Map labelled texts to windows of features and token labels around their featured words."""
     size, kinds = 2 * REACH + 1, len(BEGINNINGS) + 1
 
@@ -216,7 +214,7 @@ def fit_chain(features: np.ndarray, labels: np.ndarray, count: int, passes: int
     return Chain(weights[:count], *map(float, weights[count + 1 :]))
 
 
-def _tag(table: FrequentKeys, chain: Chain):
+def _tag(table: FewKeys, chain: Chain):
     """Map texts to the largest and summed toxic probability, and the spans where it is at least one half."""
     kind = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64()), ("probability", pa.float64())]))
 
@@ -274,7 +272,7 @@ def score_toxicity(docs: DataFrame, labelled: DataFrame) -> DataFrame:
     if len(keys) == 0:
         spans_ = F.array().cast("array<struct<start: long, end: long, probability: double>>")
         return docs.select("doc_id", F.lit(0.0).alias("score"), spans_.alias("spans"))
-    table = FrequentKeys(keys, np.arange(len(keys)), SLOTS)
+    table = FewKeys(keys, np.arange(len(keys)))
     windows = labelled.mapInArrow(_windows(table, strengths), "window array<long>")
     rows = np.array([r["window"] for r in windows.orderBy(F.xxhash64("window")).limit(MOST_WINDOWS).collect()])
     size = 2 * REACH + 1

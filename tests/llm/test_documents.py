@@ -172,6 +172,19 @@ def test_word_lists_and_other_languages_are_rejected(spark, prose):
     assert kept_beside(spark, prose, ". ".join(listed), ". ".join(german)) == [False, False]
 
 
+def test_no_toxic_feature_is_lost():
+    # So many keys that some share a slot in a hash table of 2^18.
+    keys = np.unique(np.random.default_rng(1).integers(1, 1 << 63, 4096).astype(np.uint64))
+    words = b"bad awful"
+    texts = toxicity.Texts(np.frombuffer(words, np.uint8), np.array([0, len(words)]))
+    features = toxicity.word_features(texts)[0]
+    chosen = np.unique(np.concatenate([keys, features[features != 0]]))
+    hits, found, *_ = toxicity._featured(toxicity.FewKeys(chosen, np.arange(len(chosen))), texts)
+    assert hits.tolist() == [0, 1] and (found.T == np.where(features == 0, -1, np.searchsorted(chosen, features))).all()
+    values, missing = toxicity.FewKeys(keys[::-1], np.arange(4096)).find(keys)
+    assert not missing.any() and values.tolist() == list(range(4095, -1, -1))
+
+
 def test_context_tree_weighting_of_a_short_text():
     # Two contexts deep, the mixture over the whole tree by its definition.
     data = np.frombuffer(b"abababba" * 3, np.uint8)
