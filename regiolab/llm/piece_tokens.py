@@ -45,14 +45,14 @@ SPACE = "▁"
 #: Distinct fragments and token pairs remembered per task; beyond it the memory starts afresh.
 REMEMBERED = 1_000_000
 #: Stands before the first token; no character has this code point.
-NOTHING = -(1 << 24)
+NOTHING = ~(1 << 24)
 
 
 class Pieces:
     """The pieces of a vocabulary and the tokens that merging makes of a string.
 
-    Tokens are piece ids; a character without a piece is the negative of its
-    code point and never merges.
+    Tokens are piece ids; a character without a piece is the complement of
+    its code point and never merges.
     """
 
     def __init__(self, path: str):
@@ -107,7 +107,7 @@ class Pieces:
 
     def tokens(self, text: str) -> list[int]:
         """The tokens of ``text``, in which spaces are written as in the vocabulary."""
-        longest = [-ord(c) for c in text]
+        longest = [~ord(c) for c in text]
         # Matches end further and further on, so the last one of a start is its longest.
         for end, (back, token) in self.search.iter(text):
             longest[end - back] = token
@@ -135,7 +135,7 @@ class Pieces:
         """The ids of ``text``, characters without a piece split into bytes."""
         ids: list[int] = []
         for token in self.tokens(text):
-            ids += [token] if token >= 0 else [self.bytes[b] for b in chr(-token).encode()]
+            ids += [token] if token >= 0 else [self.bytes[b] for b in chr(~token).encode()]
         return ids
 
 
