@@ -10,8 +10,8 @@ vocabulary, thus never leave the tasks that read them.
 
 The prefixes that survive a pass go to the next one as a bitmap of fixed size,
 whatever the number of prefixes.  Two prefixes may share a bit.  That keeps a
-rare term for longer but changes no result, since complete terms are counted as
-strings in the end.
+rare term for longer but changes no result, since the documents of complete
+terms are counted by the terms themselves.
 
 A null language or source counts as the empty string.  Null and empty texts
 have no terms, but their source and language still appear.  Texts of any length
@@ -41,10 +41,12 @@ LEAST_DOCUMENTS = 30
 TERMS_SHOWN = 50
 #: Shares are counted in billionths, with this many occurrences added to every term.
 SCALE, ADDED = 1_000_000_000, 5
-#: Bytes of the shortest prefixes; every pass doubles them.
-FIRST_PREFIX = 6
+#: Bytes of the shortest prefixes, and how many times longer those of the next pass are.
+FIRST_PREFIX, LONGER = 5, 4
 #: Bits of the bitmap of surviving prefixes, as a power of two.
 SIEVE_LOG2 = 26
+#: Rows that a task sums up before it hands them on.
+ROWS_SUMMED = 2_000_000
 #: Cells (terms x sources) that one task compares at once.
 BLOCK_CELLS = 2_000_000
 
@@ -53,6 +55,11 @@ _NO_TERM[65:91] = _NO_TERM[97:123] = _NO_TERM[128:] = False
 _WHOLE = np.uint64(0xA5A5_1234_9E37_79B9)
 
 
+def prefix_size(level: int) -> int:
+    """Bytes of the prefixes that a pass counts."""
+    return FIRST_PREFIX * LONGER**level
+
+
 class Terms:
     """The terms of some texts that every pass so far has kept."""
 
@@ -66,7 +73,7 @@ class Terms:
             at = self.keys(level) >> np.uint64(64 - SIEVE_LOG2)
             found = (sieve[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
             self.keep(found | self.complete)
-            self.complete = self.ends - self.starts <= FIRST_PREFIX << level
+            self.complete = self.ends - self.starts <= prefix_size(level)
 
     def keep(self, chosen: np.ndarray) -> None:
         self.starts, self.ends, self.text, self.complete = (
@@ -75,17 +82,14 @@ class Terms:
 
     def keys(self, level: int) -> np.ndarray:
         """A hash of each term's language and prefix; a term that ends within the prefix differs from a longer one."""
-        size = FIRST_PREFIX << level
+        size = prefix_size(level)
         keys = self.hashed(self.starts, np.minimum(self.ends, self.starts + size))
         keys ^= np.where(self.ends - self.starts <= size, _WHOLE, np.uint64(0))
         return mix(keys + self.langs[self.text])
 
 
-def documents_of(keys: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each distinct key: one place of it, the number of texts and of places that have it.
-
-    ``text`` must not decrease.
-    """
+def documents_of(keys: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each distinct key, one place of it and the number of texts that have it; ``text`` must not decrease."""
     order = np.argsort(keys, kind="stable")
     keys, text = keys[order], text[order]
     new = np.ones(len(keys), dtype=bool)
@@ -93,15 +97,30 @@ def documents_of(keys: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.nda
     other = new.copy()
     other[1:] |= text[1:] != text[:-1]
     first = np.flatnonzero(new)
-    if len(first) == 0:
-        return first, first, first
-    return order[first], np.add.reduceat(other.astype(np.int64), first), np.diff(np.append(first, len(keys)))
+    return order[first], np.add.reduceat(other.astype(np.int64), first) if len(first) else first
+
+
+def summed(parts: Iterator[pa.Table], by: list[str], value: str) -> Iterator[pa.RecordBatch]:
+    """Add up ``value`` by the columns ``by`` over as many rows as fit, to hand on fewer."""
+    held: list[pa.Table] = []
+
+    def total() -> list[pa.RecordBatch]:
+        table = pa.concat_tables(held).group_by(by, use_threads=False).aggregate([(value, "sum")])
+        return table.rename_columns([*by, value]).to_batches()
+
+    for part in parts:
+        held.append(part)
+        if sum(map(len, held)) > ROWS_SUMMED:
+            yield from total()
+            held.clear()
+    if held:
+        yield from total()
 
 
 def _prefix_counter(sieves) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Counts the documents of every prefix of the level after ``sieves``."""
+    """Counts the documents of every prefix of the level after ``sieves``; complete terms are spelled out."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         level = len(sieves.value)
         for batch in batches:
             langs = batch["lang_key"].to_numpy().view(np.uint64)
@@ -109,31 +128,32 @@ def _prefix_counter(sieves) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.
                 terms = Terms(texts, langs[row : row + len(texts)], sieves.value)
                 terms.keep(~terms.complete)
                 keys = terms.keys(level)
-                place, documents, _ = documents_of(keys, terms.text)
-                longer = terms.ends[place] - terms.starts[place] > FIRST_PREFIX << level
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(keys[place].view(np.int64)), pa.array(longer), pa.array(documents)],
-                    names=["prefix", "longer", "documents"],
-                )
+                place, documents = documents_of(keys, terms.text)
+                starts, ends = terms.starts[place], terms.ends[place]
+                longer = ends - starts > prefix_size(level)
+                edges = np.stack([starts, np.where(longer, starts, ends)], axis=1).ravel()
+                letters, at = expand(terms.data, edges, np.arange(0, len(edges), 2))
+                spelled = pa.LargeStringArray.from_buffers(len(place), pa.py_buffer(at.astype(np.int64)), pa.py_buffer(letters))
+                yield pa.table({"prefix": keys[place].view(np.int64), "term": spelled.cast(pa.string()), "documents": documents})
 
-    return count
+    return lambda batches: summed(counts(batches), ["prefix", "term"], "documents")
 
 
-def frequent_prefixes(docs: DataFrame, least: int) -> list[np.ndarray]:
-    """One bitmap for each prefix length, of the prefixes that stand in ``least`` documents of a language.
+def frequent_prefixes(docs: DataFrame, least: int) -> tuple[list[np.ndarray], DataFrame]:
+    """What stands in ``least`` documents of a language: a bitmap for each prefix length, and the complete terms.
 
-    ``docs`` has text and lang_key.  The driver receives bitmaps of fixed size only.
+    ``docs`` has text and lang_key; terms come as rows (prefix, term).  The
+    driver receives bitmaps of fixed size only.
     """
-    sc, sieves, longer = docs.sparkSession.sparkContext, [], True
+    sc, sieves, terms, longer = docs.sparkSession.sparkContext, [], None, True
     slot = F.shiftrightunsigned("prefix", 64 - SIEVE_LOG2) + 1
     while longer:
-        counted = docs.mapInArrow(
-            _prefix_counter(sc.broadcast(sieves)), "prefix long, longer boolean, documents long"
-        )
-        frequent = counted.groupBy("prefix", "longer").agg(F.sum("documents").alias("documents")).where(F.col("documents") >= least)
+        counted = docs.mapInArrow(_prefix_counter(sc.broadcast(sieves)), "prefix long, term string, documents long")
+        documents = counted.groupBy("prefix", "term").agg(F.sum("documents").alias("documents"))
+        frequent = cut_lineage(documents.where(F.col("documents") >= least).select("prefix", "term"))
         parts = (
             frequent.groupBy(F.bitmap_bucket_number(slot).alias("part"))
-            .agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits"), F.max("longer").alias("longer"))
+            .agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits"), F.bool_or(F.col("term") == "").alias("longer"))
             .collect()
         )
         sieve = np.zeros((1 << SIEVE_LOG2) // 8, dtype=np.uint8)
@@ -142,54 +162,43 @@ def frequent_prefixes(docs: DataFrame, least: int) -> list[np.ndarray]:
             sieve[(part["part"] - 1) * len(bits) : part["part"] * len(bits)] = bits
         sieves.append(sieve)
         longer = any(part["longer"] for part in parts)
-    return sieves
+        complete = frequent.where(F.col("term") != "")
+        terms = complete if terms is None else terms.unionByName(complete)
+    return sieves, terms
 
 
-def _term_counter(sieves) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Counts documents and occurrences of every term that passes all of ``sieves``, by language and source."""
+def _use_counter(sieves) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Counts the uses of every term that passes all of ``sieves``, by language and source."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         for batch in batches:
-            langs = batch["lang_key"].to_numpy().view(np.uint64)
-            lang, source = batch["lang"].dictionary_encode(), batch["source"].dictionary_encode()
-            group = lang.indices.to_numpy().astype(np.int64) * len(source.dictionary) + source.indices.to_numpy()
+            langs, groups = (batch[c].to_numpy().view(np.uint64) for c in ("lang_key", "group_key"))
             for row, texts in text_pieces(batch["text"]):
                 terms = Terms(texts, langs[row : row + len(texts)], sieves.value)
                 terms.keep(terms.complete)
-                edges = np.empty(2 * len(terms.starts) + 1, dtype=np.int64)
-                edges[:-1:2], edges[1::2], edges[-1] = terms.starts, terms.ends, len(terms.data)
-                letters, at = expand(terms.data, edges, np.arange(0, len(edges) - 1, 2))
-                strings = pa.LargeStringArray.from_buffers(len(terms.starts), pa.py_buffer(at.astype(np.int64)), pa.py_buffer(letters))
-                words = strings.dictionary_encode()
-                groups = group[row + terms.text]
-                keys = words.indices.to_numpy() * np.int64(len(lang.dictionary) * len(source.dictionary)) + groups
-                place, documents, uses = documents_of(keys, terms.text)
-                rows = pa.array(row + terms.text[place])
-                yield pa.RecordBatch.from_arrays(
-                    [batch["lang"].take(rows), batch["source"].take(rows), strings.take(pa.array(place)).cast(pa.string()), pa.array(documents), pa.array(uses)],
-                    names=["lang", "source", "term", "documents", "uses"],
-                )
-
-    return count
-
-
-def kept_terms(docs: DataFrame, least: int = LEAST_DOCUMENTS) -> DataFrame:
+                keys = terms.keys(len(sieves.value) - 1).view(np.int64)
+                yield pa.table({"group_key": groups[row + terms.text].view(np.int64), "prefix": keys, "uses": np.ones(len(keys), np.int64)})
+
+    return lambda batches: summed(counts(batches), ["group_key", "prefix"], "uses")
+
+
+def kept_terms(docs: DataFrame, groups: DataFrame, least: int = LEAST_DOCUMENTS) -> DataFrame:
     """Rows (lang, source, term, uses, lang_uses, first) of the terms that stand in ``least`` documents of their language.
 
-    ``docs`` has text, lang and source without nulls.  ``first`` marks one row of each (lang, term).
+    ``docs`` has text, lang_key and group_key; ``groups`` names the latter's
+    lang and source.  ``first`` marks one row of each language's term.
     """
-    keyed = docs.select("text", "lang", "source", F.xxhash64("lang").alias("lang_key"))
-    sieves = docs.sparkSession.sparkContext.broadcast(frequent_prefixes(keyed.select("text", "lang_key"), least))
-    counted = keyed.mapInArrow(_term_counter(sieves), "lang string, source string, term string, documents long, uses long")
-    term = Window.partitionBy("lang", "term")
+    sieves, terms = frequent_prefixes(docs.select("text", "lang_key"), least)
+    counted = docs.mapInArrow(_use_counter(docs.sparkSession.sparkContext.broadcast(sieves)), "group_key long, prefix long, uses long")
+    term = Window.partitionBy("prefix")
     return (
-        counted.groupBy("lang", "source", "term")
-        .agg(F.sum("documents").alias("documents"), F.sum("uses").alias("uses"))
-        .withColumn("documents", F.sum("documents").over(term))
+        counted.groupBy("group_key", "prefix")
+        .agg(F.sum("uses").alias("uses"))
+        .join(if_small(terms), "prefix")
         .withColumn("lang_uses", F.sum("uses").over(term))
-        .withColumn("first", F.row_number().over(term.orderBy("source")) == 1)
-        .where(F.col("documents") >= least)
-        .drop("documents")
+        .withColumn("first", F.row_number().over(term.orderBy("group_key")) == 1)
+        .join(if_small(groups), "group_key")
+        .select("lang", "source", "term", "uses", "lang_uses", "first")
     )
 
 
@@ -238,15 +247,16 @@ def source_terms(docs: DataFrame, least: int = LEAST_DOCUMENTS, shown: int = TER
     one of the ``shown`` terms whose share exceeds the language's the most.
     """
     docs = docs.select(*(F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("text", "lang", "source")))
-    terms = cut_lineage(kept_terms(docs, least))
+    docs = docs.withColumns({"lang_key": F.xxhash64("lang"), "group_key": F.xxhash64("lang", "source")})
+    named = cut_lineage(docs.select("lang", "source", "group_key").distinct())
+    terms = cut_lineage(kept_terms(docs.select("text", "lang_key", "group_key"), named, least))
     langs = terms.groupBy("lang").agg(F.sum("uses").alias("lang_total"), F.count_if("first").alias("terms"))
     totals = terms.groupBy("lang", "source").agg(F.sum("uses").alias("total"))
     groups = cut_lineage(
-        docs.select("lang", "source")
-        .distinct()
+        named.select("lang", "source")
         .join(totals, ["lang", "source"], "left")
         .join(langs, "lang", "left")
-        .join(docs.groupBy("lang").agg(F.count_distinct("source").alias("sources")), "lang")
+        .join(named.groupBy("lang").agg(F.count("source").alias("sources")), "lang")
         .fillna(0, ["total", "lang_total", "terms"])
         .withColumn("blocks", F.expr(f"1 + terms * sources div {BLOCK_CELLS}"))
     )

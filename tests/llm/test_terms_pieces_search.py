@@ -74,9 +74,10 @@ def test_source_terms(docs, rows, monkeypatch):
 def test_rare_prefixes_are_discarded(spark):
     rows = [f"common{'ab'[i % 2]} rare{chr(97 + i)}{'z' * i} commonest" for i in range(20)]
     docs = spark.createDataFrame([(text, 1) for text in rows], "text string, lang_key long")
-    sieves = source_terms.frequent_prefixes(docs, 10)
-    # "common" goes on to 12 bytes, where its three terms are complete; no "rare" term passes the first level.
+    sieves, terms = source_terms.frequent_prefixes(docs, 10)
+    # "commo" goes on to 20 bytes, where its three terms are complete; no "rare" term passes the first level.
     assert [int(np.unpackbits(s).sum()) for s in sieves] == [1, 3]
+    assert {r.term for r in terms.collect()} == {"commona", "commonb", "commonest"}
 
 
 @pytest.fixture(scope="module")
