@@ -23,8 +23,8 @@ from regiolab.plans.panels import FEATURES, split_binary, split_multiclass
 FOLDS = 5
 SEED = 42
 ROW_KEYS = ["date_reg", "region", "typeface"]
-#: Partitions of a training frame, the same on every cluster: samples and online updates follow row order.
-FRAME_PARTITIONS = 8
+#: Rows in a partition of a training frame.  A fit is many short jobs, so small frames stay in one partition.
+PARTITION_ROWS = 50_000
 
 
 @dataclass
@@ -65,8 +65,13 @@ def assembler(cols: list[str]) -> VectorAssembler:
 
 
 def in_fixed_order(df: DataFrame) -> DataFrame:
-    """``df`` dealt over FRAME_PARTITIONS by key and sorted there, however it was partitioned before."""
-    return df.repartition(FRAME_PARTITIONS, *ROW_KEYS).sortWithinPartitions(*ROW_KEYS)
+    """``df`` dealt by key and sorted there, however it was partitioned before.
+
+    The number of partitions follows from the number of rows alone, because
+    samples and online updates follow row order.
+    """
+    df = cut_lineage(df)
+    return df.repartition(1 + df.count() // PARTITION_ROWS, *ROW_KEYS).sortWithinPartitions(*ROW_KEYS)
 
 
 def training_frame(spark: SparkSession, data_dir: str, task: str, scaler: str | None = "standard",
@@ -83,7 +88,7 @@ def training_frame(spark: SparkSession, data_dir: str, task: str, scaler: str |
             base, binning = split_multiclass(spark, data_dir)
     label_col = "estimated"
     data = base.withColumn("label", F.col(label_col).cast("double"))
-    data = assign_folds(data, "estimated" if task == "classification" else None)
+    data = cut_lineage(assign_folds(data, "estimated" if task == "classification" else None))
     scaler_model = None
     cols = list(FEATURES)
     if scaler:
@@ -91,6 +96,6 @@ def training_frame(spark: SparkSession, data_dir: str, task: str, scaler: str |
         data = scaler_model.transform(data)
         cols = scaler_model.outputCols()
     data = in_fixed_order(assembler(cols).transform(data))
-    data = cut_lineage(data).cache()
+    data = cut_lineage(data)
     labels = sorted(r[0] for r in data.select("estimated").distinct().collect())
     return TrainingFrame(data=data, feature_cols=cols, task=task, scaler=scaler_model, binning=binning, labels=labels)

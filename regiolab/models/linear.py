@@ -1,7 +1,7 @@
 """Least-squares models fitted from one aggregated Gram matrix.
 
 ``X'X``, ``X'y``, column means and ``n`` are summed in one Spark job (a
-``(p + 1) x (p + 1)`` result whatever the number of rows); the penalised
+small result whatever the number of rows); the penalised
 problem is then solved on the driver.  This gives the exact ordinary, ridge,
 lasso and elastic-net solutions (with optional non-negative coefficients)
 without an iterative job per step.
@@ -21,6 +21,11 @@ from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from regiolab.models.batch import LinearFit, held_out_scores, products, slim
+
+#: Steps of the path of penalty strengths, and parts of the training rows that choose between them.
+PATH_STEPS, PATH_FOLDS = 100, 5
+
 
 def gram(df: DataFrame, features: str, label: str, weight: str | None = None) -> dict:
     """Sufficient statistics of a linear fit: n, sums, X'X and X'y."""
@@ -49,6 +54,18 @@ def gram(df: DataFrame, features: str, label: str, weight: str | None = None) ->
     }
 
 
+def as_gram(products: np.ndarray) -> dict:
+    """The statistics of ``gram`` from products of features, a column of ones and the label."""
+    p = len(products) - 2
+    return {"n": products[p, p], "sy": products[p, -1], "syy": products[-1, -1], "sx": products[:p, p], "sxy": products[:p, -1], "xx": products[:p, :p]}
+
+
+def squared_error(g: dict, w: np.ndarray, b: float) -> float:
+    """The sum of squared errors of a linear model on the rows behind ``g``."""
+    fitted = w @ g["xx"] @ w + 2 * b * (w @ g["sx"]) + b * b * g["n"]
+    return max(float(g["syy"] - 2 * (w @ g["sxy"] + b * g["sy"]) + fitted), 0.0)
+
+
 def _centred(g: dict, intercept: bool):
     n = g["n"]
     if intercept and n > 0:
@@ -61,13 +78,14 @@ def _centred(g: dict, intercept: bool):
 
 
 def solve(g: dict, alpha: float = 0.0, l1_ratio: float = 0.0, intercept: bool = True,
-          positive: bool = False, objective: str = "ridge", iterations: int = 5000, tol: float = 1e-10):
+          positive: bool = False, objective: str = "ridge", iterations: int = 5000, tol: float = 1e-10,
+          start: np.ndarray | None = None):
     """Coefficients and intercept of a penalised least-squares fit.
 
     ``objective="ridge"``: SSE + alpha ||w||^2 (alpha 0 is ordinary least
     squares).  ``objective="enet"``: (1/2n) SSE + alpha r ||w||_1 +
     alpha (1 - r)/2 ||w||^2, solved by coordinate descent on the Gram
-    matrix; ``positive`` keeps coefficients non-negative.
+    matrix from ``start``; ``positive`` keeps coefficients non-negative.
     """
     cxx, cxy, mx, my = _centred(g, intercept)
     p = len(cxy)
@@ -80,7 +98,7 @@ def solve(g: dict, alpha: float = 0.0, l1_ratio: float = 0.0, intercept: bool =
             l1, l2 = 0.0, alpha
         else:
             l1, l2 = alpha * l1_ratio * n, alpha * (1.0 - l1_ratio) * n
-        w = np.zeros(p)
+        w = np.zeros(p) if start is None else start.copy()
         diag = np.diag(cxx)
         for _ in range(iterations):
             delta = 0.0
@@ -100,6 +118,32 @@ def solve(g: dict, alpha: float = 0.0, l1_ratio: float = 0.0, intercept: bool =
     return w, b
 
 
+def penalty_path(g: dict, l1_ratio: float, intercept: bool) -> np.ndarray:
+    """Strengths from the one that leaves no coefficient down to a thousandth of it."""
+    _, cxy, _, _ = _centred(g, intercept)
+    return np.abs(cxy).max() / (max(g["n"], 1.0) * l1_ratio) * np.logspace(0, -3, PATH_STEPS)
+
+
+def along_path(g: dict, alphas: np.ndarray, l1_ratio: float, intercept: bool, positive: bool) -> list[tuple[np.ndarray, float]]:
+    """Elastic-net fits for falling ``alphas``, each starting from the one before."""
+    fits, w = [], None
+    for alpha in alphas:
+        w, b = solve(g, alpha, l1_ratio, intercept, positive, "enet", start=w, tol=1e-7)
+        fits.append((w, b))
+    return fits
+
+
+def best_on_path(parts: list[np.ndarray], l1_ratio: float, intercept: bool, positive: bool) -> float:
+    """The strength with the least error over all parts, each predicted from the products of the others."""
+    whole = sum(parts)
+    alphas = penalty_path(as_gram(whole), l1_ratio, intercept)
+    errors = np.zeros(len(alphas))
+    for part in parts:
+        fits = along_path(as_gram(whole - part), alphas, l1_ratio, intercept, positive)
+        errors += [squared_error(as_gram(part), w, b) for w, b in fits]
+    return float(alphas[np.argmin(errors)])
+
+
 class _LinearParams(HasFeaturesCol, HasLabelCol, HasPredictionCol):
     alpha = Param(Params._dummy(), "alpha", "penalty strength", TypeConverters.toFloat)
     l1Ratio = Param(Params._dummy(), "l1Ratio", "share of the L1 penalty (elastic net)", TypeConverters.toFloat)
@@ -107,6 +151,7 @@ class _LinearParams(HasFeaturesCol, HasLabelCol, HasPredictionCol):
     positive = Param(Params._dummy(), "positive", "non-negative coefficients", TypeConverters.toBoolean)
     objective = Param(Params._dummy(), "objective", "ridge or enet", TypeConverters.toString)
     signTargets = Param(Params._dummy(), "signTargets", "classify by regressing on +1/-1 targets", TypeConverters.toBoolean)
+    path = Param(Params._dummy(), "path", "choose alpha along a path by inner cross-validation", TypeConverters.toBoolean)
 
 
 class GramLinearRegression(Estimator, _LinearParams, DefaultParamsReadable, DefaultParamsWritable):
@@ -118,29 +163,51 @@ class GramLinearRegression(Estimator, _LinearParams, DefaultParamsReadable, Defa
 
     @keyword_only
     def __init__(self, *, featuresCol="features", labelCol="label", predictionCol="prediction",
-                 alpha=0.0, l1Ratio=0.0, fitIntercept=True, positive=False, objective="ridge", signTargets=False):
+                 alpha=0.0, l1Ratio=0.0, fitIntercept=True, positive=False, objective="ridge", signTargets=False,
+                 path=False):
         super().__init__()
-        self._setDefault(alpha=0.0, l1Ratio=0.0, fitIntercept=True, positive=False, objective="ridge",
+        self._setDefault(path=False, alpha=0.0, l1Ratio=0.0, fitIntercept=True, positive=False, objective="ridge",
                          signTargets=False, featuresCol="features", labelCol="label", predictionCol="prediction")
         self._set(**self._input_kwargs)
 
-    def _fit(self, dataset: DataFrame) -> "GramLinearModel":
-        label = self.getLabelCol()
-        data = dataset
+    def _rows(self, dataset: DataFrame) -> DataFrame:
+        label = F.col(self.getLabelCol())
         if self.getOrDefault(self.signTargets):
-            data = dataset.withColumn("_signed", F.when(F.col(label) > 0, 1.0).otherwise(-1.0))
-            label = "_signed"
-        g = gram(data, self.getFeaturesCol(), label)
-        w, b = solve(
-            g, self.getOrDefault(self.alpha), self.getOrDefault(self.l1Ratio),
-            self.getOrDefault(self.fitIntercept), self.getOrDefault(self.positive), self.getOrDefault(self.objective),
-        )
+            label = F.when(label > 0, 1.0).otherwise(-1.0)
+        return slim(dataset, self.getFeaturesCol(), label, PATH_FOLDS)
+
+    def solved(self, parts: list[np.ndarray]) -> tuple[np.ndarray, float]:
+        """Coefficients and intercept from the products of all parts of the training rows."""
+        ratio, intercept, positive = (self.getOrDefault(p) for p in (self.l1Ratio, self.fitIntercept, self.positive))
+        alpha = best_on_path(parts, ratio, intercept, positive) if self.getOrDefault(self.path) else self.getOrDefault(self.alpha)
+        return solve(as_gram(sum(parts)), alpha, ratio, intercept, positive, self.getOrDefault(self.objective))
+
+    def _fit(self, dataset: DataFrame) -> "GramLinearModel":
+        found = products(self._rows(dataset), PATH_FOLDS)
+        if not found:
+            raise ValueError("cannot fit a linear model on no rows")
+        w, b = self.solved([found[k] for k in sorted(found)])
         return GramLinearModel(
             featuresCol=self.getFeaturesCol(), predictionCol=self.getPredictionCol(),
-            coefficients=json.dumps([float(v) for v in w]), intercept=b,
+            coefficients=json.dumps([float(v) for v in w]), intercept=float(b),
             signTargets=self.getOrDefault(self.signTargets),
         )
 
+    @staticmethod
+    def scores_together(estimators: list[GramLinearRegression], sample: DataFrame, folds: int) -> list[list[float]]:
+        """Each estimator's score on every fold of ``sample`` after a fit without it, from one pass over the rows."""
+        rows = estimators[0]._rows(sample)
+        found = products(rows, PATH_FOLDS)
+        fits, weights = [], []
+        for estimator in estimators:
+            for k in range(folds):
+                rest = [found[key] for key in sorted(found) if key[0] != k]
+                w, b = estimator.solved(rest) if rest else (np.zeros(len(next(iter(found.values()))) - 2), 0.0)
+                fits.append(LinearFit("squared", fold=k))
+                weights.append(np.append(w, b))
+        scores = held_out_scores(rows, fits, np.array(weights), estimators[0].getOrDefault(estimators[0].signTargets))
+        return [scores[k : k + folds] for k in range(0, len(scores), folds)]
+
 
 class GramLinearModel(Model, HasFeaturesCol, HasPredictionCol, DefaultParamsReadable, DefaultParamsWritable):
     """Fitted linear model; scoring is a column expression."""

@@ -14,20 +14,17 @@ from dataclasses import dataclass
 from typing import Callable
 
 from pyspark.ml.classification import (
-    DecisionTreeClassifier, GBTClassifier, LinearSVC, LogisticRegression,
-    MultilayerPerceptronClassifier, RandomForestClassifier,
+    DecisionTreeClassifier, GBTClassifier, MultilayerPerceptronClassifier, RandomForestClassifier,
 )
 from pyspark.ml.regression import (
     DecisionTreeRegressor, GBTRegressor, GeneralizedLinearRegression, LinearRegression,
     RandomForestRegressor,
 )
 from pyspark.ml import Pipeline
-from pyspark.ml.evaluation import MulticlassClassificationEvaluator
-from pyspark.ml.feature import PolynomialExpansion
-from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 
-from regiolab.models.custom import AdaBoost, ClosedFormNaiveBayes, MixedOnlineLinear, RandomFourierFeatures, Ransac
+from regiolab.models.custom import AdaBoost, ClosedFormNaiveBayes, MixedOnlineLinear, Ransac
 from regiolab.models.linear import GramLinearRegression
+from regiolab.models.machines import LandmarkKernel, LinearMachine
 
 CLASSIFICATION = "classification"
 REGRESSION = "regression"
@@ -52,29 +49,18 @@ class ModelSpec:
     make: Callable[[dict, Context], object]
 
 
-def _logistic(p: dict, ctx: Context):
-    penalty = p.get("penalty", "l2")
-    c = float(p.get("C", 1.0))
-    ratio = {"l2": 0.0, "l1": 1.0}.get(penalty, float(p.get("l1_ratio", 0.5)))
-    return LogisticRegression(
-        regParam=1.0 / (c * max(ctx.n, 1)), elasticNetParam=ratio, fitIntercept=p.get("fit_intercept", True),
-        tol=float(p.get("tol", 1e-6)), standardization=False, maxIter=200, family="auto",
-    )
-
-
-def _logistic_cv(p: dict, ctx: Context):
-    cs = [10 ** (-2 + 4 * i / max(p["Cs"] - 1, 1)) for i in range(p["Cs"])]
-    base = _logistic({"penalty": p.get("penalty", "l2"), "fit_intercept": p.get("fit_intercept", True)}, ctx)
-    grid = ParamGridBuilder().addGrid(base.regParam, [1.0 / (c * max(ctx.n, 1)) for c in cs]).build()
-    return CrossValidator(
-        estimator=base, estimatorParamMaps=grid, numFolds=3, seed=SEED, parallelism=4,
-        evaluator=MulticlassClassificationEvaluator(metricName="accuracy"),
-    )
+def _machine(loss: str | None = None):
+    """A linear machine behind the kernel map that the setting names, if any."""
 
+    def make(p: dict, ctx: Context):
+        kernel = {k: p[k] for k in ("kernel", "gamma", "degree") if k in p}
+        config = {k: v for k, v in p.items() if k not in kernel} | ({"loss": loss} if loss else {})
+        if kernel.get("kernel", "linear") == "linear":
+            return LinearMachine(config=_cfg(**config))
+        machine = LinearMachine(featuresCol="kernel_features", config=_cfg(**config))
+        return Pipeline(stages=[LandmarkKernel(config=_cfg(**kernel)), machine])
 
-def _linear_svc(p: dict, ctx: Context):
-    return LinearSVC(regParam=1.0 / (float(p.get("C", 1.0)) * max(ctx.n, 1)), fitIntercept=p.get("fit_intercept", True),
-                     maxIter=200, standardization=False)
+    return make
 
 
 def _tree_classifier(p: dict, ctx: Context):
@@ -102,7 +88,7 @@ def _mlp(p: dict, ctx: Context):
 
 def _gram(p: dict, ctx: Context, **fixed):
     kw = {"alpha": float(p.get("alpha", 0.0)), "fitIntercept": p.get("fit_intercept", True),
-          "positive": p.get("positive", False)}
+          "positive": p.get("positive", False), "path": p.get("path", False)}
     kw.update(fixed)
     if "l1_ratio" in p:
         kw["l1Ratio"] = float(p["l1_ratio"])
@@ -153,19 +139,19 @@ for _spec in [
         {"penalty": "l2", "C": 0.1, "fit_intercept": True, "tol": 1e-4},
         {"penalty": "l1", "C": 1.0, "fit_intercept": True, "tol": 1e-6},
         {"penalty": "elasticnet", "l1_ratio": 0.5, "C": 10.0, "fit_intercept": False, "tol": 1e-6},
-    ], _logistic),
+    ], _machine("logistic")),
     ModelSpec("logistic_cv", CLASSIFICATION, [
-        {"Cs": 4, "penalty": "l2", "fit_intercept": True},
-        {"Cs": 3, "penalty": "l1", "fit_intercept": False},
-    ], _logistic_cv),
+        {"Cs": [0.01, 0.22, 4.6, 100.0], "penalty": "l2", "fit_intercept": True},
+        {"Cs": [0.01, 1.0, 100.0], "penalty": "l1", "fit_intercept": False},
+    ], _machine("logistic")),
     ModelSpec("ridge_classifier", CLASSIFICATION, [
         {"alpha": 1.0, "fit_intercept": True}, {"alpha": 5.0, "fit_intercept": True},
         {"alpha": 10.0, "fit_intercept": True}, {"alpha": 1.0, "fit_intercept": False},
     ], lambda p, ctx: _gram(p, ctx, signTargets=True)),
     ModelSpec("linear_svc", CLASSIFICATION, [
-        {"penalty": "l2", "loss": "hinge", "C": 1.0}, {"penalty": "l2", "loss": "hinge", "C": 10.0},
-        {"penalty": "l2", "loss": "hinge", "C": 0.1}, {"penalty": "l2", "loss": "hinge", "C": 1.0, "fit_intercept": False},
-    ], _linear_svc),
+        {"penalty": penalty, "loss": loss, "C": c}
+        for penalty, loss in (("l2", "hinge"), ("l2", "squared_hinge"), ("l1", "squared_hinge")) for c in (0.1, 1.0, 10.0)
+    ], _machine()),
     ModelSpec("tree_classifier", CLASSIFICATION, [
         {"criterion": "gini", "max_depth": 4, "min_samples_leaf": 1},
         {"criterion": "entropy", "max_depth": 8, "min_samples_leaf": 5},
@@ -202,6 +188,8 @@ for _spec in [
         {"alpha": 0.1, "l1_ratio": 0.9, "fit_intercept": True, "positive": True},
         {"alpha": 0.001, "l1_ratio": 0.1, "fit_intercept": False, "positive": False},
         {"alpha": 1.0, "l1_ratio": 0.5, "fit_intercept": True, "positive": True},
+        {"path": True, "l1_ratio": 0.5, "fit_intercept": True, "positive": False},
+        {"path": True, "l1_ratio": 0.9, "fit_intercept": True, "positive": True},
     ], lambda p, ctx: _gram(p, ctx, objective="enet")),
     ModelSpec("huber", REGRESSION, [
         {"epsilon": 1.35, "alpha": 1e-4, "fit_intercept": True}, {"epsilon": 2.0, "alpha": 1e-2, "fit_intercept": True},
@@ -250,40 +238,6 @@ def _cfg(**kw) -> str:
     return json.dumps(kw, sort_keys=True)
 
 
-def _kernel_map(p: dict):
-    kernel = p.get("kernel", "rbf")
-    if kernel == "rbf":
-        return RandomFourierFeatures(featuresCol="features", outputCol="kernel_features",
-                                     gamma=float(p.get("gamma", 0.5)), nComponents=int(p.get("components", 64)), seed=SEED)
-    if kernel == "poly":
-        return PolynomialExpansion(inputCol="features", outputCol="kernel_features", degree=int(p.get("degree", 3)))
-    return None
-
-
-def _kernel_svc(p: dict, ctx: Context):
-    mapper = _kernel_map(p)
-    svc = LinearSVC(regParam=1.0 / (float(p.get("C", 1.0)) * max(ctx.n, 1)), maxIter=200, standardization=False)
-    if mapper is None:
-        return svc
-    return Pipeline(stages=[mapper, svc.setFeaturesCol("kernel_features")])
-
-
-def _svr(p: dict, ctx: Context):
-    mapper = _kernel_map(p)
-    config = _cfg(
-        kind="sgd", loss="epsilon_insensitive", epsilon=float(p.get("epsilon", 0.1)), penalty="l2",
-        alpha=1.0 / (float(p.get("C", 1.0)) * max(ctx.n, 1)), learning_rate="invscaling", eta0=0.05, epochs=8, seed=SEED)
-    if mapper is None:
-        return MixedOnlineLinear(config=config)
-    return Pipeline(stages=[mapper, MixedOnlineLinear(featuresCol="kernel_features", config=config)])
-
-
-def _online(kind: str):
-    def make(p: dict, ctx: Context):
-        return MixedOnlineLinear(config=_cfg(kind=kind, seed=SEED, **{k: v for k, v in p.items() if k != "kind"}))
-    return make
-
-
 def _perceptron_pa(p: dict, ctx: Context):
     return MixedOnlineLinear(config=_cfg(seed=SEED, epochs=8, **p))
 
@@ -310,8 +264,9 @@ for _spec in [
     ], _perceptron_pa),
     ModelSpec("kernel_svc", CLASSIFICATION, [
         {"kernel": "rbf", "C": 1.0, "gamma": 0.5}, {"kernel": "rbf", "C": 10.0, "gamma": 0.5},
-        {"kernel": "poly", "C": 1.0, "degree": 3}, {"kernel": "linear", "C": 100.0},
-    ], _kernel_svc),
+        {"kernel": "rbf", "C": 100.0, "gamma": 0.5}, {"kernel": "poly", "C": 1.0, "degree": 3},
+        {"kernel": "poly", "C": 10.0, "degree": 3}, {"kernel": "linear", "C": 1.0}, {"kernel": "linear", "C": 100.0},
+    ], _machine("hinge")),
     ModelSpec("adaboost_classifier", CLASSIFICATION, [
         {"rounds": 5, "algorithm": "SAMME"}, {"rounds": 15, "algorithm": "SAMME"},
     ], lambda p, ctx: AdaBoost(config=_cfg(task="classification", max_depth=1, **p))),
@@ -326,7 +281,7 @@ for _spec in [
         {"kernel": "rbf", "C": 10.0, "gamma": 0.1, "epsilon": 0.2},
         {"kernel": "poly", "C": 1.0, "degree": 2, "epsilon": 0.1},
         {"kernel": "linear", "C": 1.0, "epsilon": 0.1},
-    ], _svr),
+    ], _machine("epsilon_insensitive")),
     ModelSpec("adaboost_regressor", REGRESSION, [
         {"rounds": 5, "loss": "linear"}, {"rounds": 10, "loss": "square"},
         {"rounds": 5, "loss": "exponential"}, {"rounds": 15, "loss": "linear"},

@@ -5,10 +5,10 @@ rows; each round keeps the better half and doubles the sample, until one
 candidate is left, the rounds run out or the sample is the whole training
 set.  The winner is refitted on all training rows.
 
-Every (candidate, fold) fit of a round is an independent Spark job over
-the checkpointed training frame; all of them are submitted concurrently
-from a thread pool, so small fits share the cluster instead of running
-one after another.
+Estimators that can be fitted together (they have ``scores_together``) take a
+few jobs for all candidates and folds of a round.  Of the others, every
+(candidate, fold) fit is a Spark job of its own over the checkpointed training
+frame, submitted concurrently from a thread pool.
 """
 
 from __future__ import annotations
@@ -18,9 +18,11 @@ import math
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
+from pyspark.ml import Pipeline
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from regiolab.config import cut_lineage
 from regiolab.models.data import FOLDS, TrainingFrame
 from regiolab.models.evaluation import score
 
@@ -49,6 +51,32 @@ def _fold_score(build, params: dict, sample: DataFrame, task: str, k: int) -> fl
     return score(model.transform(sample.filter(F.col("fold") == k)), task)
 
 
+def _stages(estimator) -> list:
+    return estimator.getStages() if isinstance(estimator, Pipeline) else [estimator]
+
+
+def _scores_together(estimators: list, sample: DataFrame, folds: int) -> list[list[float]] | None:
+    """Fold scores of all estimators from shared passes, or None where they cannot share any.
+
+    Estimators behind the same kernel map share its output.
+    """
+    stages = [_stages(e) for e in estimators]
+    if len({type(s[-1]) for s in stages}) != 1 or not hasattr(stages[0][-1], "scores_together"):
+        return None
+    groups: dict[tuple, list[int]] = {}
+    for k, own in enumerate(stages):
+        groups.setdefault(tuple(s.getOrDefault("config") for s in own[:-1]), []).append(k)
+    scores: list[list[float]] = [[] for _ in estimators]
+    for members in groups.values():
+        rows = sample
+        for stage in stages[members[0]][:-1]:
+            rows = cut_lineage(stage.fit(rows).transform(rows))
+        together = stages[0][-1].scores_together([stages[k][-1] for k in members], rows, folds)
+        for k, own in zip(members, together, strict=True):
+            scores[k] = own
+    return scores
+
+
 def _mean_finite(scores: list[float]) -> float:
     finite = [s for s in scores if s == s]
     return sum(finite) / len(finite) if finite else float("nan")
@@ -69,10 +97,13 @@ def halving_search(frame: TrainingFrame, build, grid: list[dict], folds: int = F
     for rnd in range(steps + 1):
         r = min(rows * (factor ** rnd), n)
         sample = train.filter(F.col("_order") <= r)
-        jobs = [(i, k) for i in alive for k in range(folds)]
-        with ThreadPoolExecutor(max_workers=parallelism) as pool:
-            fold_scores = list(pool.map(lambda job: _fold_score(build, grid[job[0]], sample, frame.task, job[1]), jobs))
-        scored = [_mean_finite(fold_scores[j * folds:(j + 1) * folds]) for j in range(len(alive))]
+        by_fold = _scores_together([build(grid[i]) for i in alive], sample, folds)
+        if by_fold is None:
+            jobs = [(i, k) for i in alive for k in range(folds)]
+            with ThreadPoolExecutor(max_workers=parallelism) as pool:
+                flat = list(pool.map(lambda job: _fold_score(build, grid[job[0]], sample, frame.task, job[1]), jobs))
+            by_fold = [flat[j * folds:(j + 1) * folds] for j in range(len(alive))]
+        scored = [_mean_finite(scores) for scores in by_fold]
         order = sorted(range(len(alive)), key=lambda j: (-(scored[j] if scored[j] == scored[j] else -math.inf), alive[j]))
         last = len(alive) == 1 or rnd == steps or r >= n
         keep = 1 if last else max(1, math.ceil(len(alive) / factor))

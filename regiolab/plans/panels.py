@@ -9,7 +9,7 @@ from regiolab.operators.labels import Binning, quantile_label
 from regiolab.operators.panel import direction_label
 from regiolab.operators.splits import stratified_split as stratified_split_op
 from regiolab.operators.splits import train_val_test_split as train_val_test_split_op
-from regiolab.config import run_id, store_dir
+from regiolab.config import cut_lineage, run_id, store_dir
 from regiolab.plans import inputs
 from regiolab.sources.export import read_csv, write_csv
 
@@ -39,7 +39,7 @@ def multiclass_with_binning(spark: SparkSession, data_dir: str, classes: int = 8
     With exact edges a repeated edge raises, unless ``merge_duplicates``
     merges it (fewer, still right-closed classes).
     """
-    panel = inputs.panel(spark, data_dir).cache()
+    panel = cut_lineage(inputs.panel(spark, data_dir))
     labelled, binning = quantile_label(panel, "sworkers", classes, exact=exact, merge_duplicates=merge_duplicates)
     return labelled.select(*DATASET_COLUMNS), binning
 
@@ -81,7 +81,7 @@ def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_val_test_split_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     """The debt-ratio set with its seeded 65/20/15 ``part``."""
-    return train_val_test_split_op(debt_ratio_dataset(spark, data_dir))
+    return train_val_test_split_op(cut_lineage(debt_ratio_dataset(spark, data_dir)))
 
 
 def train_val_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,9 +102,9 @@ def panel_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
 def split_multiclass(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Binning]:
     """The training 8-class set with its stratified ``part``, and its binning."""
     ds, binning = training_multiclass(spark, data_dir)
-    return stratified_split_op(ds), binning
+    return stratified_split_op(cut_lineage(ds)), binning
 
 
 def split_binary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The binary set with its stratified ``part``."""
-    return stratified_split_op(binary_dataset(spark, data_dir))
+    return stratified_split_op(cut_lineage(binary_dataset(spark, data_dir)))
