@@ -24,8 +24,12 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+#: The same share while settings are only compared.
+ROUGHLY = 2e-4
 #: Passes after which a fit ends even if it still improves, and the share of the objective that counts as none.
 PASSES, TOLERANCE = 60, 1e-6
+#: How far a step goes towards the lowest point of a parabola that lies above the loss; below 2 it still goes down.
+STRETCH = 1.9
 #: Half the width of the rounded corner of the hinge.
 CORNER = 0.05
 
@@ -148,7 +152,7 @@ def _derivatives(fits: list[LinearFit], weights: np.ndarray, active: list[int]):
     return sums
 
 
-def fit_all(rows: DataFrame, fits: list[LinearFit]) -> np.ndarray:
+def fit_all(rows: DataFrame, fits: list[LinearFit], tolerance: float = TOLERANCE) -> np.ndarray:
     """Weights of every fit, the intercept last; ``rows`` as ``slim`` makes them, stored."""
     first = rows.select(F.size("x")).first()
     if first is None:
@@ -170,7 +174,7 @@ def fit_all(rows: DataFrame, fits: list[LinearFit]) -> np.ndarray:
                 if np.abs(tried[k] - best[k]).max() < 1e-9:
                     active.remove(k)
                 continue
-            done = least[k] - value <= TOLERANCE * (abs(value) + 1e-9)
+            done = least[k] - value <= tolerance * (abs(value) + 1e-9)
             least[k], best[k] = value, w
             if done:
                 active.remove(k)
@@ -181,6 +185,8 @@ def fit_all(rows: DataFrame, fits: list[LinearFit]) -> np.ndarray:
                 slope, curve = slope.copy(), curve.copy()
                 curve[-1], curve[:, -1], slope[-1] = 0, 0, 0
             tried[k] = quadratic_minimum(curve, curve @ w - slope, fit.l1, fit.l2, w)
+            if fit.loss in ("hinge", "epsilon_insensitive") and fit.l1 == 0:
+                tried[k] = w + STRETCH * (tried[k] - w)
             if not fit.intercept:
                 tried[k][-1] = 0
         if not active:

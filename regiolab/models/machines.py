@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from regiolab.config import cut_lineage
-from regiolab.models.batch import LinearFit, fit_all, held_out_scores, matrix, slim
+from regiolab.models.batch import ROUGHLY, LinearFit, fit_all, held_out_scores, matrix, slim
 from regiolab.models.linear import GramLinearModel
 
 #: Parts of the training rows that choose between several values of C.
@@ -43,7 +43,7 @@ def _chosen(configs: list[dict], rows: DataFrame, folds: list[int], classify: bo
     """For every setting and fold left out, the fit with the C that does best on inner parts of the other rows."""
     open_fits = [(_fits(c, k), [_fits(c, k, part) for part in range(INNER_FOLDS)]) for c in configs for k in folds]
     inner = [fit for fits, parts in open_fits if len(fits) > 1 for part in parts for fit in part]
-    scores = iter(held_out_scores(rows, inner, fit_all(rows, inner), classify) if inner else [])
+    scores = iter(held_out_scores(rows, inner, fit_all(rows, inner, ROUGHLY), classify) if inner else [])
     chosen = []
     for fits, _ in open_fits:
         if len(fits) > 1:
@@ -90,7 +90,7 @@ class LinearMachine(Estimator, HasFeaturesCol, HasLabelCol, HasPredictionCol, De
         one = machines[0]
         rows = cut_lineage(slim(sample, one.getFeaturesCol(), one.getLabelCol(), INNER_FOLDS))
         fits = _chosen([m.settings() for m in machines], rows, list(range(folds)), one.classifies())
-        scores = held_out_scores(rows, fits, fit_all(rows, fits), one.classifies())
+        scores = held_out_scores(rows, fits, fit_all(rows, fits, ROUGHLY), one.classifies())
         return [scores[k : k + folds] for k in range(0, len(scores), folds)]
 
 

@@ -67,13 +67,17 @@ def _scores_together(estimators: list, sample: DataFrame, folds: int) -> list[li
     for k, own in enumerate(stages):
         groups.setdefault(tuple(s.getOrDefault("config") for s in own[:-1]), []).append(k)
     scores: list[list[float]] = [[] for _ in estimators]
-    for members in groups.values():
+
+    def score_group(members: list[int]) -> None:
         rows = sample
         for stage in stages[members[0]][:-1]:
             rows = cut_lineage(stage.fit(rows).transform(rows))
         together = stages[0][-1].scores_together([stages[k][-1] for k in members], rows, folds)
         for k, own in zip(members, together, strict=True):
             scores[k] = own
+
+    with ThreadPoolExecutor(max_workers=len(groups)) as pool:
+        list(pool.map(score_group, groups.values()))
     return scores
 
 

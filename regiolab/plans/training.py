@@ -75,7 +75,9 @@ def _run(spark: SparkSession, data_dir: str, task: str, models: list[str], scale
          parallelism: int = PAIR_PARALLELISM) -> TrainingRun:
     if not gate(spark, data_dir):
         return TrainingRun(spark.createDataFrame([], RUN_SCHEMA), None, None)
-    frames = {s: training_frame(spark, data_dir, task, s) for s in scalers}
+    base, binning = (panels.split_binary(spark, data_dir), None) if task == CLASSIFICATION else panels.split_multiclass(spark, data_dir)
+    base = cut_lineage(base)
+    frames = {s: training_frame(spark, data_dir, task, s, base, binning) for s in scalers}
     pairs = [(m, s) for m in models for s in scalers]
 
     def fit(pair):
