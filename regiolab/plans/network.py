@@ -9,6 +9,7 @@ checkpointed, scaled frame, so each is a short plan.
 
 from __future__ import annotations
 
+import json
 import math
 from dataclasses import dataclass
 
@@ -19,10 +20,13 @@ from pyspark.sql import functions as F
 
 from regiolab.config import cut_lineage, run_id, store_dir
 from regiolab.models import evaluation as metrics
-from regiolab.models.data import ROW_KEYS, assembler
+from regiolab.models.data import ROW_KEYS, assembler, in_fixed_order
+from regiolab.models.network import DenseNetworkModel, train
 from regiolab.operators import scalers
+from regiolab.operators.splits import train_val_test_split
 from regiolab.plans import panels
 from regiolab.plans.modelling import search_model
+from regiolab.sources.store import TableStore
 
 NETWORK_FEATURES = ["region", "dead_credits", "typeface"]
 HIDDEN = [16, 8]
@@ -92,6 +96,38 @@ def network_training_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return train_network(spark, data_dir).predictions
 
 
+def class_network_frame(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The headcount classes with the debt ratio, split and scaled on training rows, in a fixed order."""
+    classes = panels.training_multiclass(spark, data_dir)[0]
+    ratio = classes.withColumn("dead_credits", F.try_divide("debt_mass", "credits_mass")).where("dead_credits IS NOT NULL")
+    split = train_val_test_split(cut_lineage(ratio), test_fraction=0.2, val_fraction=0.2)
+    scaler = scalers.FeatureScaler(inputCols=NETWORK_FEATURES, method="minmax").fit(split.where("part = 'train'"))
+    return cut_lineage(in_fixed_order(assembler(scaler.outputCols()).transform(scaler.transform(split))))
+
+
+def multiclass_network_run(spark: SparkSession, data_dir: str, epochs: int = EPOCHS, hidden: list[int] | None = None) -> DataFrame:
+    """Held-out class probabilities of a dense network on the headcount classes.
+
+    Saves the network, its loss after every epoch (table ``class_network_curve``)
+    and the errors of the predicted class (``class_network_errors``).
+    """
+    data, store = class_network_frame(spark, data_dir), TableStore(spark)
+    classes = sorted(r[0] for r in data.select("estimated").distinct().collect())
+    number = F.array_position(F.array(*[F.lit(c) for c in classes]), F.col("estimated")) - 1
+    rows = data.select(vector_to_array("features").alias("x"), number.alias("y"), "part")
+    layers = [len(NETWORK_FEATURES), *(hidden or HIDDEN), len(classes)]
+    weights, curve = train(rows, layers, epochs, SEED)
+    model = DenseNetworkModel(json.dumps({"layers": layers, "weights": weights.tolist(), "classes": classes}))
+    model.write().save(f"{store_dir(spark)}/models/class_network/{run_id()}")
+    curve_rows = [(k, *losses) for k, losses in enumerate(curve, 1)]
+    store.write(spark.createDataFrame(curve_rows, "epoch INT, train_loss DOUBLE, val_loss DOUBLE"), "class_network_curve")
+    test = model.transform(data.where("part = 'test'"))
+    test = test.select(*ROW_KEYS, F.col("estimated").cast("int"), "probabilities", F.col("prediction").cast("int"))
+    error = F.col("prediction") - F.col("estimated")
+    store.write(test.agg(F.avg(F.abs(error)).alias("mae"), F.avg(error * error).alias("mse")), "class_network_errors")
+    return test
+
+
 def confusion_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Confusion counts, ROC AUC, log-loss and accuracy of the network's test rows."""
     return metrics.confusion_auc(network_training_run(spark, data_dir))
