@@ -7,9 +7,6 @@
   regression: every epoch each partition runs the online updates from the
   current weights and the weights are averaged (iterative parameter mixing,
   McDonald et al. 2010).
-* ``RandomFourierFeatures`` random features whose inner products approximate
-  an RBF kernel (Rahimi and Recht 2007), so a linear machine on them is a
-  kernel machine.
 * ``AdaBoost``              SAMME classification (Zhu et al. 2009) and
   AdaBoost.R2 regression (Drucker 1997) over MLlib trees with a weight column.
 * ``IsolationForest``       isolation trees (Liu et al. 2008) grown per tree
@@ -29,9 +26,9 @@ import pandas as pd
 from pyspark import keyword_only
 from pyspark.ml import Estimator, Model
 from pyspark.ml.classification import DecisionTreeClassificationModel, DecisionTreeClassifier
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.param import Param, Params, TypeConverters
-from pyspark.ml.param.shared import HasFeaturesCol, HasLabelCol, HasPredictionCol, HasSeed
+from pyspark.ml.param.shared import HasFeaturesCol, HasLabelCol, HasPredictionCol
 from pyspark.ml.regression import DecisionTreeRegressionModel, DecisionTreeRegressor
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsReader, DefaultParamsWritable, DefaultParamsWriter, MLReader, MLWriter
 from pyspark.sql import Column, DataFrame, Window
@@ -238,53 +235,6 @@ class MixedOnlineLinear(Estimator, HasFeaturesCol, HasLabelCol, HasPredictionCol
                                signTargets=cfg["kind"] in ("perceptron", "pa"))
 
 
-# --- random Fourier features ---------------------------------------------
-
-class RandomFourierFeatures(Estimator, HasFeaturesCol, HasSeed, DefaultParamsReadable, DefaultParamsWritable):
-    """Random cosine features approximating an RBF kernel exp(-gamma |x - y|^2)."""
-
-    gamma = Param(Params._dummy(), "gamma", "RBF kernel width", TypeConverters.toFloat)
-    nComponents = Param(Params._dummy(), "nComponents", "number of random features", TypeConverters.toInt)
-    outputCol = Param(Params._dummy(), "outputCol", "output vector column", TypeConverters.toString)
-
-    @keyword_only
-    def __init__(self, *, featuresCol="features", outputCol="kernel_features", gamma=1.0, nComponents=64, seed=42):
-        super().__init__()
-        self._setDefault(featuresCol="features", outputCol="kernel_features", gamma=1.0, nComponents=64, seed=42)
-        self._set(**self._input_kwargs)
-
-    def _fit(self, dataset: DataFrame) -> "RandomFourierModel":
-        p = dataset.select(F.size(_features(self.getFeaturesCol()))).first()[0]
-        rng = np.random.RandomState(self.getSeed())
-        d = self.getOrDefault(self.nComponents)
-        w = rng.normal(0.0, math.sqrt(2.0 * self.getOrDefault(self.gamma)), size=(d, p))
-        b = rng.uniform(0.0, 2 * math.pi, size=d)
-        return RandomFourierModel(featuresCol=self.getFeaturesCol(), outputCol=self.getOrDefault(self.outputCol),
-                                  weights=json.dumps({"w": w.tolist(), "b": b.tolist()}))
-
-
-class RandomFourierModel(Model, HasFeaturesCol, DefaultParamsReadable, DefaultParamsWritable):
-    weights = Param(Params._dummy(), "weights", "JSON of projection and phases", TypeConverters.toString)
-    outputCol = Param(Params._dummy(), "outputCol", "output vector column", TypeConverters.toString)
-
-    @keyword_only
-    def __init__(self, *, featuresCol="features", outputCol="kernel_features", weights="{}"):
-        super().__init__()
-        self._set(**self._input_kwargs)
-
-    def _transform(self, dataset: DataFrame) -> DataFrame:
-        m = json.loads(self.getOrDefault(self.weights))
-        arr = _features(self.getFeaturesCol())
-        scale = math.sqrt(2.0 / len(m["b"]))
-        comps = []
-        for row, phase in zip(m["w"], m["b"]):
-            z = F.lit(phase)
-            for i, c in enumerate(row):
-                z = z + F.lit(c) * F.element_at(arr, i + 1)
-            comps.append(F.lit(scale) * F.cos(z))
-        return dataset.withColumn(self.getOrDefault(self.outputCol), array_to_vector(F.array(*comps)))
-
-
 # --- AdaBoost --------------------------------------------------------------
 
 class AdaBoost(Estimator, HasFeaturesCol, HasLabelCol, HasPredictionCol, DefaultParamsReadable, DefaultParamsWritable):
@@ -348,9 +298,7 @@ class AdaBoost(Estimator, HasFeaturesCol, HasLabelCol, HasPredictionCol, Default
                 trees.append(tree)
                 alphas.append(math.log(1 / beta))
                 new_w = F.col("_w") * F.pow(F.lit(beta), 1 - loss)
-            total = scored.agg(F.sum(new_w)).first()[0] or 1.0
-            data = scored.select("features", "label", (new_w / F.lit(total)).alias("_w"))
-            data = cut_lineage(data)
+            data = cut_lineage(scored.select("features", "label", new_w.alias("_w")))
         return AdaBoostModel._create(trees, alphas, classify, self.getFeaturesCol(), self.getPredictionCol())
 
 

@@ -110,7 +110,7 @@ def train(rows: DataFrame, layers: list[int], epochs: int, seed: int) -> tuple[n
 
         found = row_sums(rows, sums)
         if epoch:
-            curve.append(tuple(found[k][1] / found[k][0] if k in found and found[k][0] else None for k in (0, 1)))
+            curve.append(tuple(float(found[k][1] / found[k][0]) if k in found and found[k][0] else None for k in (0, 1)))
         if 2 in found:
             total, parts = found[2][-2:]
             state = (found[2][:-2] / total).reshape(3, -1)
