@@ -68,6 +68,10 @@ def losses(fit: LinearFit, margin: np.ndarray, y: np.ndarray) -> tuple[np.ndarra
     if fit.loss == "epsilon_insensitive":
         above, below = _hinge(margin - y - fit.epsilon), _hinge(y - margin - fit.epsilon)
         return above[0] + below[0], above[1] - below[1], above[2] + below[2]
+    if fit.loss == "huber":
+        size = np.abs(margin - y)
+        value = np.where(size <= fit.epsilon, size**2 / 2, fit.epsilon * (size - fit.epsilon / 2))
+        return value, np.clip(margin - y, -fit.epsilon, fit.epsilon), fit.epsilon / np.maximum(size, fit.epsilon)
     sign = np.where(y > 0, 1.0, -1.0)
     if fit.loss == "hinge":
         value, slope, curvature = _hinge(1 - sign * margin)
@@ -83,22 +87,26 @@ def matrix(column: pa.Array) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
 
 
-def row_sums(rows: DataFrame, sums: Callable[[pa.RecordBatch], Iterator[tuple[int, np.ndarray]]]) -> dict[int, np.ndarray]:
-    """Add up the arrays that ``sums`` returns for each key over all batches of ``rows``."""
+def row_sums(
+    rows: DataFrame, sums: Callable[[pa.RecordBatch], Iterator[tuple[int, np.ndarray]]], largest: bool = False
+) -> dict[int, np.ndarray]:
+    """Add up the arrays that ``sums`` returns for each key over all batches of ``rows``, or take the largest values."""
+    combine = np.maximum if largest else np.add
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total: dict[int, np.ndarray] = {}
         for batch in batches:
             if len(batch):
                 for key, values in sums(batch):
-                    total[key] = total[key] + values if key in total else values
+                    total[key] = combine(total[key], values) if key in total else values
         yield pa.RecordBatch.from_arrays(
             [pa.array(list(total), pa.int64()), pa.array([v.tolist() for v in total.values()], pa.list_(pa.float64()))],
             names=["key", "sums"],
         )
 
     parts = rows.mapInArrow(run, "key long, sums array<double>").withColumn("sums", array_to_vector("sums"))
-    return {r["key"]: r["sums"].toArray() for r in parts.groupBy("key").agg(Summarizer.sum(F.col("sums")).alias("sums")).collect()}
+    whole = (Summarizer.max if largest else Summarizer.sum)(F.col("sums"))
+    return {r["key"]: r["sums"].toArray() for r in parts.groupBy("key").agg(whole.alias("sums")).collect()}
 
 
 def slim(rows: DataFrame, features: str, label: str | Column, parts: int = 1) -> DataFrame:
@@ -207,10 +215,10 @@ def held_out_scores(rows: DataFrame, fits: list[LinearFit], weights: np.ndarray,
                 yield k, np.array([len(target), ((score > 0) == (target > 0)).sum(), ((target - score) ** 2).sum(), target.sum(), (target**2).sum()], dtype=float)
 
     found = row_sums(rows, sums)
-    return [_score(*found[k], classify) if k in found else float("nan") for k in range(len(fits))]
+    return [score_from_sums(*found[k], classify) if k in found else float("nan") for k in range(len(fits))]
 
 
-def _score(n: float, hits: float, squares: float, total: float, total_squares: float, classify: bool) -> float:
+def score_from_sums(n: float, hits: float, squares: float, total: float, total_squares: float, classify: bool) -> float:
     if classify:
         return hits / n
     spread = total_squares - total**2 / n

@@ -57,7 +57,7 @@ def _chosen(configs: list[dict], rows: DataFrame, folds: list[int], classify: bo
 class LinearMachine(Estimator, HasFeaturesCol, HasLabelCol, HasPredictionCol, DefaultParamsReadable, DefaultParamsWritable):
     """A linear model that minimises the sum of losses plus a penalty divided by C.
 
-    ``config`` JSON: loss (logistic, hinge, squared_hinge, epsilon_insensitive),
+    ``config`` JSON: loss (logistic, hinge, squared_hinge, epsilon_insensitive, huber),
     penalty (l1, l2, elasticnet with l1_ratio), C, fit_intercept, epsilon.
     ``Cs`` lists values from which inner folds choose.
     """
@@ -74,7 +74,7 @@ class LinearMachine(Estimator, HasFeaturesCol, HasLabelCol, HasPredictionCol, De
         return json.loads(self.getOrDefault(self.config))
 
     def classifies(self) -> bool:
-        return self.settings()["loss"] != "epsilon_insensitive"
+        return self.settings()["loss"] not in ("epsilon_insensitive", "huber")
 
     def _fit(self, dataset: DataFrame) -> GramLinearModel:
         rows = cut_lineage(slim(dataset, self.getFeaturesCol(), self.getLabelCol(), INNER_FOLDS))

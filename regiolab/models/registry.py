@@ -13,18 +13,14 @@ import json
 from dataclasses import dataclass
 from typing import Callable
 
-from pyspark.ml.classification import (
-    DecisionTreeClassifier, GBTClassifier, MultilayerPerceptronClassifier, RandomForestClassifier,
-)
-from pyspark.ml.regression import (
-    DecisionTreeRegressor, GBTRegressor, GeneralizedLinearRegression, LinearRegression,
-    RandomForestRegressor,
-)
+from pyspark.ml.classification import MultilayerPerceptronClassifier
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.ml import Pipeline
 
-from regiolab.models.custom import AdaBoost, ClosedFormNaiveBayes, MixedOnlineLinear, Ransac
+from regiolab.models.custom import ClosedFormNaiveBayes, MixedOnlineLinear, Ransac
 from regiolab.models.linear import GramLinearRegression
 from regiolab.models.machines import LandmarkKernel, LinearMachine
+from regiolab.models.trees import TreeEnsemble
 
 CLASSIFICATION = "classification"
 REGRESSION = "regression"
@@ -63,21 +59,13 @@ def _machine(loss: str | None = None):
     return make
 
 
-def _tree_classifier(p: dict, ctx: Context):
-    return DecisionTreeClassifier(impurity=p.get("criterion", "gini"), maxDepth=p.get("max_depth", 5),
-                                  minInstancesPerNode=p.get("min_samples_leaf", 1), seed=SEED)
-
-
-def _forest_classifier(p: dict, ctx: Context):
-    return RandomForestClassifier(numTrees=p.get("n_estimators", 20), maxDepth=p.get("max_depth", 5),
-                                  impurity=p.get("criterion", "gini"), minInstancesPerNode=p.get("min_samples_leaf", 1),
-                                  featureSubsetStrategy=p.get("max_features", "auto"),
-                                  bootstrap=p.get("bootstrap", True), seed=SEED)
+def _trees(**fixed):
+    """An ensemble whose fixed traits are completed by the searched ones."""
 
+    def make(p: dict, ctx: Context):
+        return TreeEnsemble(config=_cfg(seed=SEED, **fixed, **p))
 
-def _gbt_classifier(p: dict, ctx: Context):
-    return GBTClassifier(maxIter=p.get("n_estimators", 20), maxDepth=p.get("max_depth", 3),
-                         stepSize=p.get("learning_rate", 0.1), seed=SEED)
+    return make
 
 
 def _mlp(p: dict, ctx: Context):
@@ -96,26 +84,8 @@ def _gram(p: dict, ctx: Context, **fixed):
 
 
 def _huber(p: dict, ctx: Context):
-    return LinearRegression(loss="huber", epsilon=float(p.get("epsilon", 1.35)),
-                            regParam=float(p.get("alpha", 1e-4)) / max(ctx.n, 1), elasticNetParam=0.0,
-                            fitIntercept=p.get("fit_intercept", True), standardization=False, maxIter=200)
-
-
-def _tree_regressor(p: dict, ctx: Context):
-    return DecisionTreeRegressor(maxDepth=p.get("max_depth", 5), minInstancesPerNode=p.get("min_samples_leaf", 1),
-                                 seed=SEED)
-
-
-def _forest_regressor(p: dict, ctx: Context):
-    return RandomForestRegressor(numTrees=p.get("n_estimators", 9), maxDepth=p.get("max_depth", 5),
-                                 minInstancesPerNode=p.get("min_samples_leaf", 1),
-                                 featureSubsetStrategy=p.get("max_features", "onethird"),
-                                 bootstrap=p.get("bootstrap", True), seed=SEED)
-
-
-def _gbt_regressor(p: dict, ctx: Context):
-    return GBTRegressor(maxIter=p.get("n_estimators", 20), maxDepth=p.get("max_depth", 3),
-                        stepSize=p.get("learning_rate", 0.1), minInfoGain=p.get("min_gain", 0.0), seed=SEED)
+    """``alpha`` times the squared norm, as a penalty divided by C."""
+    return LinearMachine(config=_cfg(loss="huber", C=0.5 / p["alpha"], epsilon=p["epsilon"], fit_intercept=p["fit_intercept"]))
 
 
 def _glm(p: dict, ctx: Context):
@@ -153,25 +123,18 @@ for _spec in [
         for penalty, loss in (("l2", "hinge"), ("l2", "squared_hinge"), ("l1", "squared_hinge")) for c in (0.1, 1.0, 10.0)
     ], _machine()),
     ModelSpec("tree_classifier", CLASSIFICATION, [
-        {"criterion": "gini", "max_depth": 4, "min_samples_leaf": 1},
-        {"criterion": "entropy", "max_depth": 8, "min_samples_leaf": 5},
-        {"criterion": "gini", "max_depth": 12, "min_samples_leaf": 10},
-        {"criterion": "entropy", "max_depth": 2, "min_samples_leaf": 1},
-    ], _tree_classifier),
+        {"criterion": "gini", "depth": 4}, {"criterion": "entropy", "depth": 8, "min_leaf": 5},
+        {"criterion": "gini", "depth": 12, "min_split": 40}, {"criterion": "entropy", "depth": 2},
+    ], _trees(classes=2)),
     ModelSpec("forest_classifier", CLASSIFICATION, [
-        {"n_estimators": 20, "max_depth": 5}, {"n_estimators": 40, "max_depth": 8},
-        {"n_estimators": 10, "max_depth": 12, "criterion": "entropy"}, {"n_estimators": 30, "max_depth": 3},
-    ], _forest_classifier),
-    ModelSpec("extra_trees_classifier", CLASSIFICATION, [
-        {"n_estimators": 20, "max_depth": 6, "bootstrap": False, "max_features": "sqrt"},
-        {"n_estimators": 40, "max_depth": 10, "bootstrap": False, "max_features": "sqrt"},
-    ], _forest_classifier),
+        {"trees": 20, "depth": 5}, {"trees": 40, "depth": 8, "min_split": 10},
+        {"trees": 10, "depth": 12, "criterion": "entropy"}, {"trees": 30, "depth": 3, "min_leaf": 5},
+    ], _trees(classes=2, bootstrap=True, features="sqrt")),
+    ModelSpec("extra_trees_classifier", CLASSIFICATION, [{"trees": 20, "depth": 6}, {"trees": 40, "depth": 10}], _trees(classes=2, features="sqrt")),
     ModelSpec("gbt_classifier", CLASSIFICATION, [
-        {"n_estimators": 20, "max_depth": 3, "learning_rate": 0.1},
-        {"n_estimators": 40, "max_depth": 3, "learning_rate": 0.1},
-        {"n_estimators": 20, "max_depth": 5, "learning_rate": 0.2},
-        {"n_estimators": 10, "max_depth": 2, "learning_rate": 0.3},
-    ], _gbt_classifier),
+        {"trees": 20, "depth": 3, "rate": 0.1}, {"trees": 40, "depth": 3, "rate": 0.1},
+        {"trees": 20, "depth": 5, "rate": 0.2}, {"trees": 10, "depth": 2, "rate": 0.3},
+    ], _trees(classes=2)),
     ModelSpec("mlp_classifier", CLASSIFICATION, [
         {"hidden": [8], "solver": "l-bfgs", "max_iter": 100},
         {"hidden": [16, 8], "solver": "l-bfgs", "max_iter": 200},
@@ -196,32 +159,25 @@ for _spec in [
         {"epsilon": 3.0, "alpha": 1e-4, "fit_intercept": False}, {"epsilon": 1.1, "alpha": 1.0, "fit_intercept": True},
     ], _huber),
     ModelSpec("tree_regressor", REGRESSION, [
-        {"max_depth": 3}, {"max_depth": 6, "min_samples_leaf": 5}, {"max_depth": 10, "min_samples_leaf": 10},
-        {"max_depth": 19, "min_samples_leaf": 1},
-    ], _tree_regressor),
+        {"depth": 3}, {"depth": 6, "min_leaf": 5}, {"depth": 10, "min_split": 20, "features": "sqrt"}, {"depth": 19},
+    ], _trees()),
     ModelSpec("forest_regressor", REGRESSION, [
-        {"n_estimators": 9, "max_depth": 6}, {"n_estimators": 5, "max_depth": 10, "min_samples_leaf": 5},
-        {"n_estimators": 3, "max_depth": 3}, {"n_estimators": 9, "max_depth": 12, "max_features": "all"},
-    ], _forest_regressor),
+        {"trees": 9, "depth": 6, "features": "onethird"}, {"trees": 5, "depth": 10, "min_split": 10, "features": "onethird"},
+        {"trees": 3, "depth": 3, "features": "onethird"}, {"trees": 9, "depth": 12, "features": "all"},
+    ], _trees(bootstrap=True)),
     ModelSpec("extra_trees", REGRESSION, [
-        {"n_estimators": 9, "max_depth": 6, "bootstrap": False, "max_features": "sqrt"},
-        {"n_estimators": 5, "max_depth": 12, "bootstrap": False, "max_features": "onethird"},
-        {"n_estimators": 3, "max_depth": 4, "bootstrap": False, "max_features": "sqrt"},
-        {"n_estimators": 9, "max_depth": 8, "bootstrap": False, "max_features": "onethird", "min_samples_leaf": 5},
-    ], _forest_regressor),
+        {"trees": 9, "depth": 6, "features": "sqrt"}, {"trees": 5, "depth": 12, "features": "onethird"},
+        {"trees": 3, "depth": 4, "features": "sqrt"}, {"trees": 9, "depth": 8, "features": "onethird", "min_split": 10},
+    ], _trees()),
     ModelSpec("gbt_regressor", REGRESSION, [
-        {"n_estimators": 20, "max_depth": 3, "learning_rate": 0.1},
-        {"n_estimators": 40, "max_depth": 4, "learning_rate": 0.1, "min_gain": 0.01},
-        {"n_estimators": 10, "max_depth": 5, "learning_rate": 0.3},
-        {"n_estimators": 30, "max_depth": 2, "learning_rate": 0.2},
-    ], _gbt_regressor),
+        {"trees": 20, "depth": 3, "rate": 0.1}, {"trees": 40, "depth": 4, "rate": 0.1, "min_gain": 0.01},
+        {"trees": 10, "depth": 5, "rate": 0.3}, {"trees": 30, "depth": 2, "rate": 0.2},
+    ], _trees()),
     ModelSpec("glm_poisson_tweedie", REGRESSION, [
         {"family": "poisson", "alpha": 0.0}, {"family": "poisson", "alpha": 0.1},
         {"family": "tweedie", "power": 1.5, "alpha": 0.0}, {"family": "tweedie", "power": 1.2, "alpha": 0.1},
     ], _glm),
-    ModelSpec("bagging_regressor", REGRESSION, [
-        {"n_estimators": k, "max_depth": 10, "max_features": "all", "bootstrap": True} for k in (1, 5, 10, 19)
-    ], _forest_regressor),
+    ModelSpec("bagging_regressor", REGRESSION, [{"trees": k, "depth": 10} for k in (1, 5, 10, 19)], _trees(bootstrap=True)),
 ]:
     register(_spec)
 
@@ -268,8 +224,8 @@ for _spec in [
         {"kernel": "poly", "C": 10.0, "degree": 3}, {"kernel": "linear", "C": 1.0}, {"kernel": "linear", "C": 100.0},
     ], _machine("hinge")),
     ModelSpec("adaboost_classifier", CLASSIFICATION, [
-        {"rounds": 5, "algorithm": "SAMME"}, {"rounds": 15, "algorithm": "SAMME"},
-    ], lambda p, ctx: AdaBoost(config=_cfg(task="classification", max_depth=1, **p))),
+        {"trees": 5}, {"trees": 15}, {"trees": 30}, {"trees": 49},
+    ], _trees(classes=2, depth=1, reweigh="samme")),
     ModelSpec("sgd_regressor", REGRESSION, [
         {"loss": "squared_error", "penalty": "l2", "alpha": 1e-4, "learning_rate": "invscaling", "eta0": 0.01},
         {"loss": "huber", "penalty": "l1", "alpha": 1e-3, "learning_rate": "invscaling", "eta0": 0.01},
@@ -283,9 +239,9 @@ for _spec in [
         {"kernel": "linear", "C": 1.0, "epsilon": 0.1},
     ], _machine("epsilon_insensitive")),
     ModelSpec("adaboost_regressor", REGRESSION, [
-        {"rounds": 5, "loss": "linear"}, {"rounds": 10, "loss": "square"},
-        {"rounds": 5, "loss": "exponential"}, {"rounds": 15, "loss": "linear"},
-    ], lambda p, ctx: AdaBoost(config=_cfg(task="regression", max_depth=3, **p))),
+        {"trees": 5, "reweigh": "linear"}, {"trees": 10, "reweigh": "square"},
+        {"trees": 5, "reweigh": "exponential"}, {"trees": 15, "reweigh": "linear"}, {"trees": 49, "reweigh": "square"},
+    ], _trees(depth=3)),
     ModelSpec("ransac_regressor", REGRESSION, [
         {"min_samples": 10, "trials": 30, "loss": "absolute_error"},
         {"min_samples": 50, "trials": 20, "loss": "squared_error"},

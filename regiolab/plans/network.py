@@ -136,26 +136,20 @@ def confusion_auc(spark: SparkSession, data_dir: str) -> DataFrame:
 def boosting_curve(spark: SparkSession, data_dir: str) -> list[tuple]:
     """Per round k: log-loss on train rows, log-loss and accuracy on test rows of the first k trees.
 
-    Every tree's output is one column; the margins of all prefixes and
-    their scores are computed in one aggregate.
+    One pass gives each row its margin after every round.
     """
     fitted = search_model(spark, data_dir, "gbt_classifier")
-    gbt = fitted.result.model
-    data = fitted.frame.data
-    cols = []
-    for i, tree in enumerate(gbt.trees):
-        data = tree.copy().setFeaturesCol("features").setPredictionCol(f"_t{i}").transform(data)
-        cols.append(F.col(f"_t{i}") * F.lit(float(gbt.treeWeights[i])))
-    y = F.col("label")
-    aggs, margin = [], None
-    for k, c in enumerate(cols, start=1):
-        margin = c if margin is None else margin + c
-        q = F.lit(1.0) / (F.lit(1.0) + F.exp(F.lit(-2.0) * margin))
-        aggs += [F.avg(_log_loss(y, q)).alias(f"l{k}"), F.avg(((margin > 0).cast("double") == y).cast("double")).alias(f"a{k}")]
-    rows = {r.part: r for r in data.groupBy("part").agg(*aggs).collect()}
-    train, test = rows.get("train"), rows.get("test")
-    return [("gbt_classifier", k, train[f"l{k}"] if train else None, test[f"l{k}"] if test else None,
-             test[f"a{k}"] if test else None) for k in range(1, len(cols) + 1)]
+    rounds = fitted.frame.data.select("part", "label", F.posexplode(fitted.result.model.margins()).alias("k", "margin"))
+    y, q = F.col("label"), 1 / (1 + F.exp(-F.col("margin")))
+    found = rounds.groupBy("k", "part").agg(
+        F.avg(_log_loss(y, q)).alias("loss"), F.avg(((F.col("margin") > 0).cast("double") == y).cast("double")).alias("hits")
+    )
+    scores = {(r.k, r.part): (r.loss, r.hits) for r in found.collect()}
+    none = (None, None)
+    return [
+        ("gbt_classifier", k + 1, scores.get((k, "train"), none)[0], *scores.get((k, "test"), none))
+        for k in sorted({k for k, _ in scores})
+    ]
 
 
 def learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,7 +19,6 @@ from dataclasses import dataclass
 
 import numpy as np
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,6 +27,7 @@ from regiolab.models import evaluation as metrics
 from regiolab.models.data import ROW_KEYS, TrainingFrame, assembler, training_frame
 from regiolab.models.registry import CLASSIFICATION, REGRESSION, SPECS
 from regiolab.models.search import candidate_text
+from regiolab.models.trees import TreeEnsemble, TreeFit, held_out, prepared
 from regiolab.operators.scalers import METHODS
 from regiolab.plans import inputs, panels
 from regiolab.plans.modelling import Fitted, search_model
@@ -152,54 +152,42 @@ RANDOM_TRIALS = 200
 
 def _draw(model: str, rng: np.random.RandomState) -> dict:
     common = {
-        "max_depth": int(rng.choice([2, 3, 4, 5, 6, 8, 10, 12])),
+        "depth": int(rng.choice([2, 3, 4, 5, 6, 8, 10, 12])),
+        "min_split": int(rng.choice([2, 5, 10, 20, 40])),
         "min_leaf": int(rng.choice([1, 2, 5, 10, 20])),
-        "min_split_gain": float(rng.choice([0.0, 0.001, 0.01])),
+        "min_gain": float(rng.choice([0.0, 0.001, 0.01])),
+        "trees": int(rng.choice([10, 20, 50, 100])),
     }
     if model == "forest_classifier":
-        return {**common, "criterion": str(rng.choice(["gini", "entropy"])),
-                "n_estimators": int(rng.choice([10, 20, 50, 100])),
-                "max_features": str(rng.choice(["sqrt", "log2", "all"]))}
-    return {**common, "n_estimators": int(rng.choice([10, 20, 50, 100])),
-            "learning_rate": float(rng.choice([0.01, 0.05, 0.1, 0.2, 0.3])),
+        return {**common, "criterion": str(rng.choice(["gini", "entropy"])), "bootstrap": True,
+                "features": str(rng.choice(["sqrt", "log2", "all"]))}
+    return {**common, "rate": float(rng.choice([0.01, 0.05, 0.1, 0.2, 0.3])),
             "subsample": float(rng.choice([0.5, 0.8, 1.0]))}
 
 
-def _estimator(model: str, p: dict):
-    if model == "forest_classifier":
-        return RandomForestClassifier(impurity=p["criterion"], maxDepth=p["max_depth"], minInstancesPerNode=p["min_leaf"],
-                                      minInfoGain=p["min_split_gain"], numTrees=p["n_estimators"],
-                                      featureSubsetStrategy=p["max_features"], seed=42)
-    return GBTClassifier(maxDepth=p["max_depth"], minInstancesPerNode=p["min_leaf"], minInfoGain=p["min_split_gain"],
-                         maxIter=p["n_estimators"], stepSize=p["learning_rate"], subsamplingRate=p["subsample"], seed=42)
-
+def random_search(spark: SparkSession, data_dir: str, trials: int = RANDOM_TRIALS, seed: int = 42) -> DataFrame:
+    """Seeded random settings for forest and boosted-tree classifiers, scored on val rows.
 
-def random_search(spark: SparkSession, data_dir: str, trials: int = RANDOM_TRIALS, seed: int = 42,
-                  parallelism: int = 8) -> DataFrame:
-    """Seeded random settings for forest and GBT classifiers, scored on val rows.
-
-    Settings are drawn on the driver (a few numbers each); every trial is a
-    Spark fit on the train rows of the debt-ratio split and an accuracy
-    aggregate on its val rows.  The best model of each kind is saved.
+    Settings are drawn on the driver (a few numbers each).  All trials grow on
+    the train rows of the debt-ratio split together; the best of each kind is
+    fitted once more and saved.
     """
-    split = panels.train_val_test_split_frame(spark, data_dir).withColumn("label", F.col("estimated").cast("double"))
-    data = cut_lineage(assembler(NETWORK_FEATURES).transform(split)).cache()
-    train, val = data.filter(F.col("part") == "train"), data.filter(F.col("part") == "val")
-    base = f"{store_dir(spark)}/models/random_search/{run_id()}"
-    rows = []
-    for model in ("forest_classifier", "gbt_classifier"):
+    split = panels.train_val_test_split_frame(spark, data_dir).where("part <> 'test'")
+    split = split.withColumn("label", F.col("estimated").cast("double")).withColumn("fold", (F.col("part") == "val").cast("int"))
+    data = cut_lineage(assembler(NETWORK_FEATURES).transform(split))
+    kinds = ("forest_classifier", "gbt_classifier")
+    drawn = []
+    for model in kinds:
         rng = np.random.RandomState(seed)
-        settings = [_draw(model, rng) for _ in range(trials)]
-
-        def trial(p, model=model):
-            fitted = _estimator(model, p).fit(train)
-            return metrics.accuracy(fitted.transform(val)), fitted
-
-        with ThreadPoolExecutor(max_workers=parallelism) as pool:
-            done = list(pool.map(trial, settings))
-        scores = [s for s, _ in done]
-        best = min(range(trials), key=lambda i: (-(scores[i] if scores[i] == scores[i] else -np.inf), i))
-        done[best][1].write().save(f"{base}/{model}")
-        rows += [(model, i + 1, json.dumps(settings[i], sort_keys=True), scores[i] if scores[i] == scores[i] else None,
-                  i == best) for i in range(trials)]
+        drawn += [(model, k + 1, _draw(model, rng)) for k in range(trials)]
+    fits = [TreeFit(classes=2, fold=1, **settings) for _, _, settings in drawn]
+    scores = [None if s != s else s for s in held_out(prepared(data, "features", "label"), fits)]
+    base, best = f"{store_dir(spark)}/models/random_search/{run_id()}", set()
+    for model in kinds:
+        own = [k for k, (name, _, _) in enumerate(drawn) if name == model]
+        first = min(own, key=lambda k: (-(-np.inf if scores[k] is None else scores[k]), k))
+        winner = TreeEnsemble(config=json.dumps({"classes": 2, **drawn[first][2]}))
+        winner.fit(data.where("part = 'train'")).save(f"{base}/{model}")
+        best.add(first)
+    rows = [(m, t, json.dumps(p, sort_keys=True), scores[k], k in best) for k, (m, t, p) in enumerate(drawn)]
     return spark.createDataFrame(rows, "model STRING, trial INT, params STRING, val_accuracy DOUBLE, best BOOLEAN")

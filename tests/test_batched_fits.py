@@ -33,7 +33,7 @@ def test_every_fit_is_a_minimum(rows, made):
     x, y, fold = made
     fits = [
         batch.LinearFit(loss, l1=l1, l2=l2, fold=k)
-        for loss in ("logistic", "hinge", "squared_hinge", "epsilon_insensitive")
+        for loss in ("logistic", "hinge", "squared_hinge", "epsilon_insensitive", "huber")
         for l1, l2 in ((0.0, 1.0), (3.0, 0.1))
         for k in (-1, 2)
     ]

@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 from pyspark.ml.feature import VectorAssembler
 
-from regiolab.models import custom
+from regiolab.models import custom, trees
 from regiolab.plans import modelling
 
 
@@ -18,7 +18,7 @@ def test_discrete_bayes_sees_only_signs(spark, small):
 def test_boosting_without_a_useful_tree_still_predicts(spark):
     rows = spark.createDataFrame([(1.0, float(k % 2)) for k in range(8)], "x double, label double")
     rows = VectorAssembler(inputCols=["x"], outputCol="features").transform(rows)
-    model = custom.AdaBoost(config='{"rounds": 3}').fit(rows)
+    model = trees.TreeEnsemble(config='{"trees": 3, "classes": 2, "depth": 1, "reweigh": "samme"}').fit(rows)
     assert {r.prediction for r in model.transform(rows).collect()} <= {0.0, 1.0}
 
 
