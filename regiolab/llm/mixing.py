@@ -5,13 +5,14 @@ of what it holds.  A source is read in complete epochs first.  What is left of
 the budget is a weighted sample without replacement: each document draws an
 exponential key scaled by its quality (Efraimidis and Spirakis), documents are
 taken in key order for as long as the running sum of their sizes is within the
-budget.  One last document, the one whose size is nearest to what is still
-missing, closes the gap.
+budget.  Where a document is too long for what is left, the sample goes on, again
+in key order, among the documents that fit.  One last document, the one whose
+size is nearest to what is still missing, closes the gap.
 
 The running sum is taken in two steps, so that a source with a third of all
 documents is not sorted in one task: sums per key range find the range in
 which the budget ends, and only that range is ordered document by document.
-The outcome is one cut per source, so documents themselves are never shuffled.
+The outcome is a few cuts per source, so documents themselves are never shuffled.
 
 Rows with a null or empty text have size 0.  Rows that repeat both doc_id and
 text share one key, so they are taken or left together.
@@ -34,6 +35,8 @@ SOURCE_WEIGHTS = (5.0, 2.0, 1.0)
 MOST_EPOCHS = 3
 #: Ranges into which the keys of each source fall for the first running sum.
 KEY_RANGES = 1024
+#: Share of its target that a source may lack before more of its documents are sought.
+NEAR = 0.002
 
 
 def text_quality() -> Column:
@@ -80,71 +83,94 @@ def source_targets(sums: DataFrame, weights: Sequence[float] = SOURCE_WEIGHTS, m
 
 
 def source_cuts(rows: DataFrame, weights: Sequence[float] = SOURCE_WEIGHTS, most: int = MOST_EPOCHS) -> DataFrame:
-    """One row per source: its size, target, complete epochs and where the last, partial epoch ends.
+    """One row per source: its size, target, complete epochs and the ``cuts`` that its last, partial epoch makes.
 
-    ``rows`` come from ``weighed``.  The partial epoch takes the rows of key
-    ranges below ``cut_range``, within that range keys up to ``cut_key``, and last
-    the row of key ``last_key``.
+    ``rows`` come from ``weighed``.  The partial epoch takes the rows that lie within
+    one of the cuts by both size and key, and last the row of key ``last_key``.
     """
-    ranges = cut_lineage(rows.groupBy("source", "mix_range").agg(F.sum("mix_size").alias("range_size")))
-    targets = source_targets(ranges.groupBy("source").agg(F.sum("range_size").alias("source_size")), weights, most)
-    targets = targets.withColumn(
-        "epochs", F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0).cast("int")
-    ).withColumn("rest", F.col("target") - F.col("epochs") * F.col("source_size"))
-    targets = cut_lineage(targets)
-    running = Window.partitionBy("source").orderBy("mix_range").rowsBetween(Window.unboundedPreceding, -1)
-    ends = (
-        ranges.withColumn("before", F.coalesce(F.sum("range_size").over(running), F.lit(0)))
-        .join(targets.withColumnRenamed("source", "named"), F.col("source").eqNullSafe(F.col("named")))
-        .where((F.col("before") <= F.col("rest")) & (F.col("rest") < F.col("before") + F.col("range_size")))
-        .select(F.col("source").alias("named"), F.col("mix_range").alias("cut_range"), F.col("rest") - F.col("before"))
-        .toDF("named", "cut_range", "left_over")
-    )
-    in_range = rows.select("source", "mix_range", "mix_key", "mix_size").join(
-        ends, F.col("source").eqNullSafe(F.col("named")) & (F.col("mix_range") == F.col("cut_range"))
-    )
-    in_order = Window.partitionBy("named").orderBy("mix_key").rowsBetween(Window.unboundedPreceding, 0)
-    fits = F.col("sum") <= F.col("left_over")
-    keys = (
-        in_range.groupBy("named", "cut_range", "mix_key")
-        .agg(F.sum("mix_size").alias("size"), F.first("left_over").alias("left_over"))
-        .withColumn("sum", F.sum("size").over(in_order))
-        .groupBy("named", "cut_range")
-        .agg(
-            F.max(F.when(fits, F.col("mix_key"))).alias("cut_key"),
-            (F.first("left_over") - F.coalesce(F.max(F.when(fits, F.col("sum"))), F.lit(0))).alias("gap"),
-        )
-    )
-    cuts = cut_lineage(
-        targets.join(keys, F.col("source").eqNullSafe(F.col("named")), "left").select(
-            F.col("source").alias("cut_source"), "source_size", "target", "epochs", "cut_range", "cut_key", "gap"
-        )
+    sums = cut_lineage(rows.groupBy("source").agg(F.sum("mix_size").alias("source_size")))
+    epochs = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0).cast("int")
+    state = source_targets(sums, weights, most).withColumn("epochs", epochs).select(
+        F.col("source").alias("cut_source"),
+        "source_size",
+        "target",
+        "epochs",
+        (F.col("target") - F.col("epochs") * F.col("source_size")).alias("gap"),
+        F.array().cast("array<struct<size: double, key: double>>").alias("cuts"),
+        F.lit(True).alias("open"),
     )
+    state = cut_lineage(state)
+    while state.where("open").limit(1).count():
+        state = cut_lineage(_next_cut(rows, state))
     miss = F.abs(F.col("mix_size") - F.col("gap"))
     last = (
-        rows.select("source", "mix_range", "mix_key", "mix_size")
-        .join(if_small(cuts), F.col("source").eqNullSafe(F.col("cut_source")))
+        rows.join(if_small(state), _same_source())
         .where(~in_sample() & (miss < F.col("gap")))
         .groupBy(F.col("source").alias("named"))
         .agg(F.min(F.struct(miss.alias("miss"), "mix_key")).alias("last"))
     )
-    ends = cuts.join(last, F.col("cut_source").eqNullSafe(F.col("named")), "left").select(
-        "cut_source", "source_size", "target", "epochs", "cut_range", "cut_key", F.col("last.mix_key").alias("last_key")
+    ends = state.join(last, F.col("cut_source").eqNullSafe(F.col("named")), "left").select(
+        "cut_source", "source_size", "target", "epochs", "cuts", F.col("last.mix_key").alias("last_key")
     )
     return if_small(cut_lineage(ends))
 
 
+def _same_source() -> Column:
+    return F.col("source").eqNullSafe(F.col("cut_source"))
+
+
+def _next_cut(rows: DataFrame, state: DataFrame) -> DataFrame:
+    """``state`` after each open source has taken, in key order, what fits of its remaining rows.
+
+    A source closes when it is near its target or nothing that is left fits.
+    The gap falls with every cut, so all sources close.
+    """
+    fitting = rows.join(if_small(state.where("open")), _same_source()).where(~in_sample() & (F.col("mix_size") <= F.col("gap")))
+    ranges = cut_lineage(
+        fitting.groupBy("source", "mix_range").agg(
+            F.sum("mix_size").alias("size"), F.max("mix_key").alias("key"), F.first("gap").alias("gap")
+        )
+    )
+    running = Window.partitionBy("source").orderBy("mix_range").rowsBetween(Window.unboundedPreceding, 0)
+    summed = ranges.withColumn("sum", F.sum("size").over(running))
+    whole = summed.where("sum <= gap").groupBy("source").agg(F.max("sum").alias("sum"), F.max("key").alias("key"))
+    ending = summed.where("sum > gap").groupBy(F.col("source").alias("named")).agg(
+        F.min(F.struct("mix_range", (F.col("gap") - F.col("sum") + F.col("size")).alias("room"))).alias("end")
+    )
+    in_order = Window.partitionBy("source").orderBy("mix_key").rowsBetween(Window.unboundedPreceding, 0)
+    parted = (
+        fitting.select("source", "mix_range", "mix_key", "mix_size")
+        .join(if_small(cut_lineage(ending)), F.col("source").eqNullSafe(F.col("named")) & (F.col("mix_range") == F.col("end.mix_range")))
+        .groupBy("source", "mix_key")
+        .agg(F.sum("mix_size").alias("size"), F.first("end.room").alias("room"))
+        .withColumn("sum", F.sum("size").over(in_order))
+        .where("sum <= room")
+        .groupBy("source")
+        .agg(F.max("sum").alias("sum"), F.max("mix_key").alias("key"))
+    )
+    taken = whole.unionByName(parted).groupBy("source").agg(F.sum("sum").alias("sum"), F.max("key").alias("key"))
+    gap = F.col("gap") - F.coalesce("sum", F.lit(0))
+    cut = F.struct(F.col("gap").alias("size"), "key")
+    return state.join(taken, _same_source(), "left").select(
+        "cut_source",
+        "source_size",
+        "target",
+        "epochs",
+        gap.alias("gap"),
+        F.when(F.col("key").isNull(), F.col("cuts")).otherwise(F.concat("cuts", F.array(cut))).alias("cuts"),
+        (F.col("open") & (F.coalesce("sum", F.lit(0)) > 0) & (gap > NEAR * F.col("target"))).alias("open"),
+    )
+
+
 def in_sample() -> Column:
-    """Whether the partial epoch takes a row by its place in the key order."""
-    earlier = F.col("mix_range") < F.col("cut_range")
-    return F.coalesce(earlier | ((F.col("mix_range") == F.col("cut_range")) & (F.col("mix_key") <= F.col("cut_key"))), earlier, F.lit(False))
+    """Whether the partial epoch takes a row by its size and its place in the key order."""
+    return F.exists("cuts", lambda cut: (F.col("mix_size") <= cut["size"]) & (F.col("mix_key") <= cut["key"]))
 
 
 def copies_taken(rows: DataFrame, cuts: DataFrame) -> DataFrame:
     """``rows`` of ``weighed`` with how many times the mix takes each, as mix_copies."""
     partial = in_sample() | F.coalesce(F.col("mix_key") == F.col("last_key"), F.lit(False))
-    joined = rows.join(cuts, F.col("source").eqNullSafe(F.col("cut_source")), "left")
-    return joined.withColumn("mix_copies", F.col("epochs") + partial.cast("int"))
+    return rows.join(cuts, _same_source(), "left").withColumn("mix_copies", F.col("epochs") + partial.cast("int"))
 
 
 def mix_documents(

@@ -30,6 +30,8 @@ def keep_rows(docs: DataFrame, kept: DataFrame) -> DataFrame:
     The duplicates are dropped within the partitions that the join has made,
     so the texts are shuffled once.
     """
-    keys = kept.select(F.col("row_key").alias("__row_key"))
-    found = docs.withColumn("__row_key", row_key()).join(keys, "__row_key", "left_semi")
-    return found.dropDuplicates(["__row_key", "doc_id"]).select(*(F.col(f"`{c}`") for c in docs.columns))
+    key, taken = "row_key", {c.lower() for c in docs.columns}
+    while key in taken:
+        key += "_"
+    found = docs.withColumn(key, row_key()).join(kept.select(F.col("row_key").alias(key)), key, "left_semi")
+    return found.dropDuplicates([key, "doc_id"]).select(*(F.col(f"`{c}`") for c in docs.columns))

@@ -19,6 +19,8 @@ of their own.
 
 from __future__ import annotations
 
+from math import lgamma, log, pi
+
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -29,25 +31,55 @@ SHARDS = 24
 #: Blocks of the communication matrix, and key ranges within a shard.
 BLOCKS = 512
 KEY_RANGES = 512
-#: NumPy draws exactly below this population; a normal draw serves above it.
-EXACT_BELOW = 10**9
+#: NumPy draws from populations below this size.
+NUMPY_BELOW = 10**9
 
 
 def draw_hypergeometric(rng: np.random.Generator, good: int, bad: int, sample: int) -> int:
-    """How many of ``sample`` rows drawn from good + bad rows are good.
-
-    Populations of a thousand million and more use the normal distribution of
-    the same mean and variance, whose error there is below one row in 10,000
-    of a standard deviation's scale; bounds are kept in either case.
-    """
-    total = good + bad
+    """How many of ``sample`` rows drawn from good + bad rows are good."""
     if good == 0 or sample == 0:
         return 0
-    if total < EXACT_BELOW:
+    if good + bad < NUMPY_BELOW:
         return int(rng.hypergeometric(good, bad, sample))
-    share = good / total
-    spread = (sample * share * (1 - share) * (total - sample) / max(1, total - 1)) ** 0.5
-    return int(min(good, sample, max(0, sample - bad, round(rng.normal(sample * share, spread)))))
+    return draw_by_rejection(rng, good, bad, sample)
+
+
+def draw_by_rejection(rng: np.random.Generator, good: int, bad: int, sample: int) -> int:
+    """The same for populations of any size, exact up to the precision of doubles.
+
+    Were every row drawn by itself with the same chance, the good ones among
+    them would be binomial, and hypergeometric given that ``sample`` rows were
+    drawn in all.  So a binomial number is kept as often as the bad rows are
+    likely to make up the rest.
+    """
+    if good > bad:
+        return sample - draw_by_rejection(rng, bad, good, sample)
+    if sample in (0, good + bad):
+        return good if sample else 0
+    chance = sample / (good + bad)
+    highest = log_binomial(min(bad, int((bad + 1) * chance)), bad, chance)
+    while True:
+        found = int(rng.binomial(good, chance))
+        if 0 <= sample - found <= bad and np.log1p(-rng.random()) <= log_binomial(sample - found, bad, chance) - highest:
+            return found
+
+
+def log_binomial(k: int, n: int, chance: float) -> float:
+    """Log of the binomial probability of ``k`` out of ``n``, precise for large numbers (Loader 2000)."""
+    if k in (0, n):
+        return n * (np.log1p(-chance) if k == 0 else np.log(chance))
+
+    def stirling_error(m: int) -> float:
+        if m < 16:
+            return lgamma(m + 1) - (m + 0.5) * log(m) + m - 0.5 * log(2 * pi)
+        return 1 / (12 * m) - 1 / (360 * m**3) + 1 / (1260 * m**5)
+
+    def deviance(m: int, mean: float) -> float:
+        off = (m - mean) / mean
+        return mean * ((1 + off) * np.log1p(off) - off)
+
+    errors = stirling_error(n) - stirling_error(k) - stirling_error(n - k)
+    return errors - deviance(k, n * chance) - deviance(n - k, n * (1 - chance)) + 0.5 * log(n / (2 * pi * k * (n - k)))
 
 
 def communication_matrix(block_rows: dict[int, int], shards: int, seed: int) -> dict[int, list[int]]:

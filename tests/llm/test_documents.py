@@ -10,6 +10,7 @@ import os
 import random
 import re
 from collections import Counter
+from math import comb
 
 import numpy as np
 import pytest
@@ -106,6 +107,36 @@ def test_mixture_meets_targets(docs, texts):
     assert mixed.columns == docs.columns and mixed.count() == sum(r.mix_copies for r in found)
 
 
+def test_mixture_passes_over_documents_that_do_not_fit(spark):
+    sizes = [4000, 3000, *(10 + k % 7 for k in range(300))]
+    made = [(k, "w " * size, source) for k, size in enumerate(sizes) for source in ("a", "b", "c")]
+    frame = spark.createDataFrame(made, "doc_id long, text string, source string")
+    rows = mixing.weighed(frame)
+    for source, own in mixing.copies_taken(rows, mixing.source_cuts(rows)).toPandas().groupby("source"):
+        taken, target = (own.mix_copies * own.mix_size).sum(), own.target.iloc[0]
+        # What the sample has left, the closing document included.
+        left = own[(own.mix_copies == own.epochs) | (own.mix_key == own.last_key)].mix_size.min()
+        assert abs(taken - target) <= max(0.01 * target, left), source
+
+
+def test_large_draws_follow_the_exact_distribution():
+    random, good, bad, sample = np.random.default_rng(5), 30, 50, 24
+    exact = np.array([comb(good, k) * comb(bad, sample - k) / comb(good + bad, sample) for k in range(sample + 1)])
+    for a, b, turned in ((good, bad, exact), (bad, good, exact[::-1])):
+        found = np.bincount([sharding.draw_by_rejection(random, a, b, sample) for _ in range(20_000)], minlength=sample + 1)
+        assert (abs(found / 20_000 - turned) < 5 * np.sqrt(turned / 20_000) + 1e-4).all()
+    counts = {k: 3 * 10**10 + k for k in range(6)}
+    matrix = sharding.communication_matrix(counts, 5, 1)
+    assert {k: sum(sent) for k, sent in matrix.items()} == counts
+    assert np.ptp(np.sum(list(matrix.values()), axis=0)) <= 1 and all(abs(x - 6 * 10**9) < 10**6 for sent in matrix.values() for x in sent)
+
+
+def test_kept_rows_keep_columns_named_like_the_key(docs):
+    more = docs.selectExpr("*", "3 as row_key", "4 as row_key_", "5 as __row_key")
+    for kept in (exact_copies.drop_exact_copies(more), near_copies.drop_near_copies(more)):
+        assert kept.columns == more.columns and kept.select("row_key", "row_key_", "__row_key").distinct().collect() == [(3, 4, 5)]
+
+
 def test_shards_are_exact(docs):
     found = sharding.assign_shards(docs.select("doc_id"), ["doc_id"], shards=7).collect()
     sizes = Counter(r.shard for r in found)
