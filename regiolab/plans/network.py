@@ -98,7 +98,7 @@ def network_training_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def class_network_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headcount classes with the debt ratio, split and scaled on training rows, in a fixed order."""
-    classes = panels.training_multiclass(spark, data_dir)[0]
+    classes = panels.multiclass_with_binning(spark, data_dir)[0]
     ratio = classes.withColumn("dead_credits", F.try_divide("debt_mass", "credits_mass")).where("dead_credits IS NOT NULL")
     split = train_val_test_split(cut_lineage(ratio), test_fraction=0.2, val_fraction=0.2)
     scaler = scalers.FeatureScaler(inputCols=NETWORK_FEATURES, method="minmax").fit(split.where("part = 'train'"))

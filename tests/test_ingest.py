@@ -12,6 +12,7 @@ import pandas as pd
 import pytest
 
 import brute
+from regiolab.operators.labels import Binning, DuplicateEdgeError, quantile_label
 from regiolab.plans import inputs, loads, panels
 
 
@@ -120,3 +121,24 @@ def test_distinct_lending_regions_are_resolved_sors_codes(spark, folder):
     want = sorted(set(lend[lend.topic == "sors"].okato))
     got = sorted(r.okato for r in loads.distinct_lending_regions(spark, folder).collect())
     assert got == want
+
+
+def test_repeated_quantile_edges_are_merged(spark):
+    def classes(*values, **options):
+        df = spark.createDataFrame([(float(v),) for v in values], "sworkers DOUBLE")
+        labelled, binning = quantile_label(df, classes=4, **options)
+        return [r.estimated for r in labelled.orderBy("sworkers").collect()], binning
+
+    assert classes(*range(1, 10)) == ([0, 0, 0, 1, 1, 2, 2, 3, 3], Binning([1, 3, 5, 7, 9], [0, 1, 2, 3]))
+    assert classes(1, 1, 1, 2, 5) == ([0, 0, 0, 0, 1], Binning([1, 2, 5], [0, 1], merged=2))
+    assert classes(7, 7) == ([0, 0], Binning([7], [0], merged=4))
+    with pytest.raises(DuplicateEdgeError, match="1.0"):
+        classes(1, 1, 1, 2, 5, merge_duplicates=False)
+
+
+def test_multiclass_dataset_merges_repeated_edges(spark, small):
+    ds, binning = panels.multiclass_with_binning(spark, small)
+    assert binning.merged == 8 - len(binning.labels) > 0
+    assert panels.multiclass_dataset(spark, small).exceptAll(ds).isEmpty()
+    with pytest.raises(DuplicateEdgeError):
+        panels.multiclass_dataset(spark, small, strict=True)
