@@ -7,7 +7,7 @@ import pytest
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
-from regiolab.models import batch, linear, machines
+from regiolab.models import batch, custom, linear, machines, network, search
 
 
 @pytest.fixture(scope="module")
@@ -90,3 +90,27 @@ def test_landmarks_reproduce_the_kernel(rows, made):
         own = np.array([r.features.toArray() for r in rows.orderBy(F.col("features").cast("string")).collect()])
         exact = (own @ own.T + 1) ** 2 if kernel is not None else np.exp(-0.1 * ((own[:, None] - own[None]) ** 2).sum(axis=2))
         assert np.abs(found @ found.T - exact).max() < 1e-2 * exact.max()
+
+
+LEARNERS = [
+    custom.MixedOnlineLinear(config='{"kind": "perceptron", "class_weight": "balanced", "epochs": 4}'),
+    network.DenseNetwork(config='{"layers": [3, 4, 2], "max_iter": 60}'),
+    machines.LinearMachine(config='{"loss": "logistic"}'),
+]
+
+
+@pytest.mark.parametrize("learner", LEARNERS, ids=lambda e: type(e).__name__)
+def test_a_search_takes_few_jobs(spark, rows, learner):
+    stored = rows.coalesce(1).localCheckpoint()
+    before = max(spark.sparkContext.statusTracker().getJobIdsForGroup())
+    scores = search._scores_together([learner] * 4, stored, 5)
+    assert max(spark.sparkContext.statusTracker().getJobIdsForGroup()) - before < 20
+    assert np.min(scores) > 0.75
+
+
+def test_network_fits_do_not_depend_on_how_rows_are_read(rows):
+    stored = batch.slim(rows, "features", "label").localCheckpoint()
+    fits = [network.NetworkFit([3, 4, 2], solver, 20, 0.5, fold=k) for solver in ("l-bfgs", "gd") for k in (-1, 1)]
+    ways = [batch.finish_all(stored, 4, lambda k: fits[k].steps(), lambda k, *d: fits[k].sums(*d), n) for n in (0, 1000)]
+    for by_passes, in_task in zip(*ways):
+        assert np.allclose(by_passes, in_task, atol=1e-4)
