@@ -20,6 +20,7 @@ from regiolab.models.linear import GramLinearRegression
 from regiolab.operators import scalers
 from regiolab.operators.correlation import correlation_table
 from regiolab.operators.splits import stratified_split, train_val_test_split
+from regiolab.plans import inputs, training
 
 
 def _pred(spark, pairs, extra=None):
@@ -232,3 +233,12 @@ def test_quantile_levels_match_brute_force(spark):
     assert got[None] is None
     for x in xs[:-1]:
         assert got[x] == pytest.approx(_quantile_level_brute(x, qs), abs=1e-12), x
+
+
+def test_training_run_builds_the_panel_once(spark, small, monkeypatch):
+    built, build, gate = [], inputs.panel, training.gate
+    monkeypatch.setattr(inputs, "panel", lambda *a: built.append(a) or build(*a))
+    monkeypatch.setattr(training, "gate", lambda *a: gate(*a) or True)
+    run = training._run(spark, small, "regression", ["ols"], ["standard"], "regression")
+    assert [r.winner for r in run.results.collect()] == [True]
+    assert len(built) == 1
