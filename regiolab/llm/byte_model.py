@@ -32,21 +32,23 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from regiolab.config import cut_lineage, read_input
-from regiolab.llm.lookup import FrequentKeys, most_frequent
+from regiolab.config import checkpoint_dir, read_input, run_id
+from regiolab.llm.lookup import FrequentKeys, by_frequency
 from regiolab.llm.words import Texts, lower, text_pieces, word_hashes
 
 #: Bytes of context, from 2 to 6.
 DEPTH = 6
-#: Slots of the tables sent to tasks (powers of two), each filled to a quarter at most.
+#: Slots of the tables sent to tasks (powers of two), each given half as many keys at most.
 STRING_SLOTS = 22
 WORD_SLOTS = 20
 #: Distinct keys counted in a task before they are handed on.
-BUFFERED_KEYS = 1_000_000
+BUFFERED_KEYS = 2_500_000
 
 STRING, WORD = 0, 1
 #: A byte that UTF-8 never uses marks the end of a text; the start is preceded by zeros.
 END = 255
+#: Logarithms of the gamma function of 0 (unused), 0.5, 1, 1.5 and so on.
+_LOG_GAMMAS = np.array([0.0, *(math.lgamma(k / 2) for k in range(1, 8192))])
 
 
 def byte_strings(texts: Texts, depth: int = DEPTH) -> tuple[np.ndarray, np.ndarray]:
@@ -115,15 +117,14 @@ def _count(depth: int):
 
 
 def _log_gamma(x: np.ndarray) -> np.ndarray:
-    """Logarithm of the gamma function for x >= 0.5, by Stirling's series above 8."""
-    shift, low = np.zeros_like(x), x.copy()
-    for _ in range(8):
-        small = low < 8
-        shift[small] += np.log(low[small])
-        low[small] += 1
-    inverse = 1 / low
-    series = inverse * (1 / 12 - inverse**2 * (1 / 360 - inverse**2 / 1260))
-    return (low - 0.5) * np.log(low) - low + 0.5 * math.log(2 * math.pi) + series - shift
+    """Logarithm of the gamma function for positive multiples of a half, by Stirling's series beyond the table."""
+    place = (2 * x).astype(np.int64)
+    found = _LOG_GAMMAS[np.minimum(place, len(_LOG_GAMMAS) - 1)]
+    large = np.flatnonzero(place >= len(_LOG_GAMMAS))
+    if len(large):
+        x = x[large]
+        found[large] = (x - 0.5) * np.log(x) - x + 0.5 * math.log(2 * math.pi) + (1 - 1 / (30 * x**2)) / (12 * x)
+    return found
 
 
 def block_log(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
@@ -189,16 +190,14 @@ def unpacked(column: pa.Array, kind: type, width: int) -> np.ndarray:
     return np.frombuffer(data, kind, len(column) * width, first).reshape(-1, width)
 
 
-def _weigh(depth: int):
-    """Map the keys of two most recent bytes to their probabilities, and one row of sums with key -1 - the most recent byte."""
+def _summary(depth: int):
+    """Map the keys of two most recent bytes to one row of sums for the most recent byte."""
 
     def run(table: pa.Table) -> pa.Table:
         keys = table["key"].to_numpy().view(np.uint64)
-        mixed, total, following = weigh_tree(keys, table["count"].to_numpy(), depth, 2)
-        recent = int(keys[0] >> np.uint64(8 * depth))
-        rows = pa.table({"key": table["key"], "count": table["count"], "numbers": packed(mixed.astype(np.float32))})
+        _, total, following = weigh_tree(keys, table["count"].to_numpy(), depth, 2)
         sums = packed(np.concatenate([total, following])[None, :])
-        return pa.concat_tables([rows, pa.table({"key": pa.array([-1 - recent]), "count": pa.array([0]), "numbers": sums})])
+        return pa.table({"recent": pa.array([int(keys[0] >> np.uint64(8 * depth))]), "numbers": sums})
 
     return run
 
@@ -232,34 +231,33 @@ def _join(table: pa.Table) -> pa.Table:
 
 
 def string_values(counts: DataFrame, depth: int = DEPTH) -> DataFrame:
-    """(key, count, value): the base-10 logarithm of the probability of each string's last byte."""
-    weighed = cut_lineage(
-        counts.groupBy(F.shiftrightunsigned("key", 8 * (depth - 1)).alias("recent")).applyInArrow(
-            _weigh(depth), "key long, count long, numbers binary"
-        )
-    )
-    summaries = weighed.where("key < 0").select((-1 - F.col("key")).alias("recent"), "numbers")
+    """(key, count, value): the base-10 logarithm of the probability of each string's last byte.
+
+    The trees are weighted twice, first for their sums and then for the values.
+    Their eight numbers for each string would take several times the space of the counts.
+    """
+    trees = counts.groupBy(F.shiftrightunsigned("key", 8 * (depth - 1)).alias("recent"))
+    summaries = trees.applyInArrow(_summary(depth), "recent long, numbers binary")
     joined = summaries.groupBy("recent").applyInArrow(_join, "recent long, numbers array<double>").collect()
     recent_share, recent_one = np.zeros((256, 256)), np.zeros((256, 256))
     for r in joined:
         recent_share[r["recent"]], recent_one[r["recent"]] = np.reshape(r["numbers"], (4, 256))[:2]
     share, one = root_mixture([r["numbers"][512:] for r in joined])
 
-    def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keys = batch["key"].to_numpy()
-            byte, recent = keys & 255, keys >> (8 * depth)
-            mixed = unpacked(batch["numbers"], np.float32, 8).astype(np.float64)
-            value = np.zeros(len(byte))
-            for level in range(8):
-                node, bit = (256 | byte) >> (8 - level), byte >> (7 - level) & 1
-                chance = mixed[:, level]
-                for own, ones in ((recent_share[recent, node], recent_one[recent, node]), (share[node], one[node])):
-                    chance = own * np.where(bit == 1, ones, 1 - ones) + (1 - own) * chance
-                value += np.log10(chance)
-            yield pa.RecordBatch.from_arrays([batch["key"], batch["count"], pa.array(value)], names=["key", "count", "value"])
+    def finish(table: pa.Table) -> pa.Table:
+        keys = table["key"].to_numpy()
+        mixed = weigh_tree(keys.view(np.uint64), table["count"].to_numpy(), depth, 2)[0]
+        byte, recent = keys & 255, int(keys[0] >> (8 * depth))
+        value = np.zeros(len(byte))
+        for level in range(8):
+            node, bit = (256 | byte) >> (8 - level), byte >> (7 - level) & 1
+            chance = mixed[:, level]
+            for own, ones in ((recent_share[recent][node], recent_one[recent][node]), (share[node], one[node])):
+                chance = own * np.where(bit == 1, ones, 1 - ones) + (1 - own) * chance
+            value += np.log10(chance)
+        return pa.table({"key": table["key"], "count": table["count"], "value": pa.array(value.astype(np.float32))})
 
-    return weighed.where("key >= 0").mapInArrow(finish, "key long, count long, value double")
+    return trees.applyInArrow(finish, "key long, count long, value float")
 
 
 def _score(tables, depth: int):
@@ -298,6 +296,14 @@ def _score(tables, depth: int):
     return run
 
 
+def _stored(table: DataFrame, name: str) -> DataFrame:
+    """``table``, computed once and kept in compressed columns beside the session's checkpoints."""
+    spark = table.sparkSession
+    folder = f"{checkpoint_dir(spark)}/{name}-{run_id()}"
+    table.write.option("compression", "zstd").parquet(folder)
+    return spark.read.schema(table.schema).parquet(folder)
+
+
 def score_texts(docs: DataFrame, depth: int = DEPTH) -> DataFrame:
     """Score every row of ``docs`` (doc_id, text, held_out), learning from rows where held_out is false.
 
@@ -306,11 +312,12 @@ def score_texts(docs: DataFrame, depth: int = DEPTH) -> DataFrame:
     added to every count, for comparison.
     """
     spark = docs.sparkSession
-    counts = cut_lineage(
+    counts = _stored(
         docs.select("text", "held_out")
         .mapInArrow(_count(depth), "kind int, key long, count long")
         .groupBy("kind", "key")
-        .agg(F.sum("count").alias("count"))
+        .agg(F.sum("count").alias("count")),
+        "string-counts",
     )
     trained = docs.where(~F.col("held_out")).count()
     words = counts.where(F.col("kind") == WORD).where("count > 0").select("key", "count")
@@ -318,25 +325,28 @@ def score_texts(docs: DataFrame, depth: int = DEPTH) -> DataFrame:
     tokens, kinds = in_words + trained, distinct + (trained > 0)
     share = F.log10((F.col("count") + 1) / F.lit(float(tokens + kinds + 1)))
     words = words.withColumn("value", share)
-    strings = string_values(counts.where(F.col("kind") == STRING).select("key", "count"), depth)
+    strings = _stored(string_values(counts.where(F.col("kind") == STRING).select("key", "count"), depth), "string-values")
 
-    def frequent(table: DataFrame, slots: int) -> FrequentKeys:
-        rows = most_frequent(table, 1 << (slots - 2)).select("key", "value").toArrow()
-        return FrequentKeys(rows["key"].to_numpy().view(np.uint64), rows["value"].to_numpy(), slots)
+    def lookup(rows: DataFrame, slots: int) -> FrequentKeys:
+        found = rows.select("key", "value").toArrow()
+        return FrequentKeys(found["key"].to_numpy().view(np.uint64), found["value"].to_numpy(), slots)
 
-    tables = spark.sparkContext.broadcast({STRING: frequent(strings, STRING_SLOTS), WORD: frequent(words, WORD_SLOTS)})
+    frequent_strings, rare_strings = by_frequency(strings, 1 << (STRING_SLOTS - 1))
+    frequent_words, rare_words = by_frequency(words, 1 << (WORD_SLOTS - 1))
+    tables = spark.sparkContext.broadcast({STRING: lookup(frequent_strings, STRING_SLOTS), WORD: lookup(frequent_words, WORD_SLOTS)})
     schema = (
         "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double, "
         "strings array<long>, words array<long>"
     )
-    sums = cut_lineage(
-        docs.select("doc_id", "held_out", "text").mapInArrow(_score(tables, depth), schema).withColumn("row", F.monotonically_increasing_id())
+    sums = _stored(
+        docs.select("doc_id", "held_out", "text").mapInArrow(_score(tables, depth), schema).withColumn("row", F.monotonically_increasing_id()),
+        "text-sums",
     )
     rest = sums.select("row", F.lit(STRING).alias("kind"), F.explode("strings").alias("key")).unionByName(
         sums.select("row", F.lit(WORD).alias("kind"), F.explode("words").alias("key"))
     )
-    values = strings.select(F.lit(STRING).alias("kind"), "key", "value").unionByName(
-        words.select(F.lit(WORD).alias("kind"), "key", "value")
+    values = rare_strings.select(F.lit(STRING).alias("kind"), "key", "value").unionByName(
+        rare_words.select(F.lit(WORD).alias("kind"), "key", "value")
     )
     word, known = F.col("kind") == WORD, F.col("value").isNotNull()
     never = -math.log10(tokens + kinds + 1)

@@ -12,24 +12,33 @@ _SPREAD = np.uint64(0x9E3779B97F4A7C15)
 class FrequentKeys:
     """A hash table with one key per slot, looked up for whole arrays at once.
 
-    A key whose slot is taken by a later one of ``keys`` is left out, and
-    ``find`` reports it as missing, as it does for keys never given.
+    Distinct keys whose slot is taken by another go to a smaller table, spread
+    anew, so every key given is found.
     """
 
-    def __init__(self, keys: np.ndarray, values: np.ndarray, slots_log2: int):
-        self.shift = np.uint64(64 - slots_log2)
+    def __init__(self, keys: np.ndarray, values: np.ndarray, slots_log2: int, spread: np.uint64 = _SPREAD):
+        self.shift, self.spread = np.uint64(64 - slots_log2), spread
         self.keys = np.zeros(1 << slots_log2, dtype=np.uint64)
-        self.values = np.full(1 << slots_log2, np.nan, dtype=np.float32)
-        at = (keys * _SPREAD) >> self.shift
+        self.values = np.full(1 << slots_log2, np.nan, dtype=values.dtype)
+        at = (keys * spread) >> self.shift
         self.keys[at] = keys
         self.values[at] = values
+        taken = self.keys[at] != keys
+        self.others = None
+        if taken.any():
+            # The product of odd numbers is odd: another multiplier for each table.
+            smaller = max(4, int(taken.sum()).bit_length() + 1)
+            self.others = FrequentKeys(keys[taken], values[taken], smaller, (np.array([spread]) * _SPREAD)[0])
 
     def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Values of ``keys``, 0 where missing, and which ones are missing."""
-        at = (keys * _SPREAD) >> self.shift
+        at = (keys * self.spread) >> self.shift
         values = self.values[at]
         missing = (self.keys[at] != keys) | np.isnan(values)
         values[missing] = 0
+        if self.others is not None:
+            left = np.flatnonzero(missing)
+            values[left], missing[left] = self.others.find(keys[left])
         return values, missing
 
 
@@ -47,8 +56,8 @@ class FewKeys:
         return np.where(missing, 0, self.values[at]), missing
 
 
-def most_frequent(table: DataFrame, most: int) -> DataFrame:
-    """Rows of ``table`` (with column ``count``) of the highest counts, at most ``most`` of them.
+def by_frequency(table: DataFrame, most: int) -> tuple[DataFrame, DataFrame]:
+    """Rows of ``table`` (with column ``count``) of the highest counts, at most ``most`` of them, and the others.
 
     Counts are grouped in steps of about 9 %; whole steps are taken from the
     top, so neither a sort nor the driver sees the table.
@@ -61,4 +70,4 @@ def most_frequent(table: DataFrame, most: int) -> DataFrame:
         if taken > most:
             break
         least = row["step"]
-    return table.where(step >= least)
+    return table.where(step >= least), table.where(step < least)

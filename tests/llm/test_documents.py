@@ -16,7 +16,7 @@ import numpy as np
 import pytest
 
 import corpus_pipeline
-from regiolab.llm import bpe, byte_model, components, exact_copies, licenses, mixing, near_copies, quality, secrets, sharding, toxicity
+from regiolab.llm import bpe, byte_model, components, exact_copies, licenses, lookup, mixing, near_copies, quality, secrets, sharding, toxicity
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, __words string, kept string"
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -216,6 +216,13 @@ def test_no_toxic_feature_is_lost():
     assert not missing.any() and values.tolist() == list(range(4095, -1, -1))
 
 
+def test_every_frequent_key_is_found():
+    # Half as many keys as slots, so that many share a slot.
+    keys = np.unique(np.random.default_rng(4).integers(0, 1 << 56, 1 << 11).astype(np.uint64))
+    values, missing = lookup.FrequentKeys(keys, np.arange(float(len(keys))), 12).find(np.append(keys, np.uint64(1 << 60)))
+    assert not missing[:-1].any() and missing[-1] and values.tolist() == [*range(len(keys)), 0]
+
+
 def test_context_tree_weighting_of_a_short_text():
     # Two contexts deep, the mixture over the whole tree by its definition.
     data = np.frombuffer(b"abababba" * 3, np.uint8)
